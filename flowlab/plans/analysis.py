@@ -244,21 +244,33 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     return assembled_flows(flows)
 
 
-def standard_scale_features(spark: SparkSession, root: str, seed: int = 25) -> DataFrame:
-    """Predictors standardised with mean and sample sd of training flows."""
+def scaled_flows(spark: SparkSession, root: str, seed: int = 25) -> DataFrame:
+    """Assembled flows with their keyed split and predictors standardised on
+    the training rows: flow_id, split, label, attack_cat, scaled."""
     rows = assemble_features(spark, root)
     rows = rows.withColumn("split", sampling.split_column("flow_id", (0.7, 0.3), seed))
     train = rows.where(F.col("split") == "train")
-    out = feat.standard_scale(train, rows, "features", "scaled")
-    return out.select("flow_id", "split", "label", "scaled")
+    return feat.standard_scale(train, rows, "features", "scaled").drop("features")
+
+
+def standard_scale_features(spark: SparkSession, root: str, seed: int = 25) -> DataFrame:
+    """Predictors standardised with mean and sample sd of training flows."""
+    return scaled_flows(spark, root, seed).select("flow_id", "split", "label", "scaled")
+
+
+def model_input(spark: SparkSession, root: str, k: int = 5, seed: int = 25) -> DataFrame:
+    """Scaled predictors projected on the ``k`` leading principal components
+    of the training rows: flow_id, split, label, attack_cat, pc."""
+    scaled = scaled_flows(spark, root, seed)
+    comps = feat.principal_components(scaled.where(F.col("split") == "train"), "scaled", k)
+    return scaled.select("flow_id", "split", "label", "attack_cat",
+                         feat.project("scaled", comps).alias("pc"))
 
 
 def pca_components(spark: SparkSession, root: str, k: int = 5, seed: int = 25) -> DataFrame:
     """Scaled predictors projected on the five leading principal components
     of the training rows (no further centring)."""
-    scaled = standard_scale_features(spark, root, seed)
-    comps = feat.principal_components(scaled.where(F.col("split") == "train"), "scaled", k)
-    return scaled.select("flow_id", "split", "label", feat.project("scaled", comps).alias("pc"))
+    return model_input(spark, root, k, seed).select("flow_id", "split", "label", "pc")
 
 
 # Image, trial and score-table feature jobs --------------------------------------------
