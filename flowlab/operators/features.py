@@ -113,18 +113,26 @@ def standardize_pixels(train: DataFrame, apply_to: DataFrame, by: str = "dataset
     return j.withColumn(pixels, out).drop("pixel_mean", "pixel_sd")
 
 
-def l2_normalize_columns(pixels: str = "pixels", height: str = "height", width: str = "width",
-                         channels: str = "channels") -> Column:
+def l2_normalize_columns(df: DataFrame, pixels: str = "pixels", out: str = "pixels",
+                         height: str = "height", width: str = "width",
+                         channels: str = "channels") -> DataFrame:
     """Scale each (column x, channel c) of a row-major, channel-last image to
-    unit length over its ``height`` values; an all-zero column stays zero."""
+    unit length over its ``height`` values; an all-zero column stays zero.
+
+    The column norms are computed once per image as their own array column,
+    then every pixel is divided by the norm of its column.
+    """
     h, w, ch = F.col(height), F.col(width), F.col(channels)
     p = F.col(pixels)
-    # Squared norm of every (x, c) column, indexed by x * channels + c.
+    # Norm of every (x, c) column, indexed by x * channels + c.
     norms = F.transform(F.sequence(F.lit(0), w * ch - 1), lambda xc: F.sqrt(F.aggregate(
         F.sequence(F.lit(0), h - 1), F.lit(0.0),
         lambda acc, y: acc + F.pow(p[y * w * ch + xc].cast("double"), 2))))
-    return F.transform(p, lambda v, i: F.when(norms[i % (w * ch)] == 0, F.lit(0.0))
-                       .otherwise(v.cast("double") / norms[i % (w * ch)]))
+    df = df.withColumn("_norms", norms)
+    n = F.col("_norms")
+    scaled = F.transform(p, lambda v, i: F.when(n[i % (w * ch)] == 0, F.lit(0.0))
+                         .otherwise(v.cast("double") / n[i % (w * ch)]))
+    return df.withColumn(out, scaled).drop("_norms")
 
 
 # CIFAR-10 class names, in label order 0-9.

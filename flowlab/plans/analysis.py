@@ -302,7 +302,7 @@ def l2_normalize_pixels(spark: SparkSession, root: str) -> DataFrame:
     """Every pixel column of every image scaled to unit Euclidean length."""
     images = _distinct_images(spark, root)
     full = images.where(F.size("pixels") == F.col("height") * F.col("width") * F.col("channels"))
-    return full.select("image_id", "label", feat.l2_normalize_columns().alias("pixels"))
+    return feat.l2_normalize_columns(full).select("image_id", "label", "pixels")
 
 
 def one_hot_labels(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
