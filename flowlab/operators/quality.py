@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from flowlab.functions.cleaning import clean_attack_category
 
 
-def dedupe(df: DataFrame, key: str = "flow_id") -> DataFrame:
-    """One row per key.  Repeated deliveries are identical, so any copy will
-    do; the aggregation keeps one per key after a map-side partial dedup."""
-    return df.dropDuplicates([key])
+def dedupe(df: DataFrame, key: str = "flow_id", copies_identical: bool = True) -> DataFrame:
+    """One row per key.
+
+    When rows sharing a key are identical copies (as repeated deliveries
+    are), a whole-row ``distinct`` gives the same result and is planned as a
+    hash aggregate with map-side partial dedup; ``dropDuplicates`` on the key
+    would keep a ``first()`` buffer per column and fall back to sorting.
+    """
+    return df.distinct() if copies_identical else df.dropDuplicates([key])
 
 
 def rule_checks(df: DataFrame, key: str = "flow_id") -> dict[str, Column]:
@@ -47,7 +52,7 @@ def valid_flows(df: DataFrame, key: str = "flow_id") -> DataFrame:
 
 
 def late_arrivals(df: DataFrame, key: str = "flow_id", time: str = "stime",
-                  allowed: int = 600, block_width: int = 1 << 16) -> DataFrame:
+                  allowed: int = 600, block_width: int = 1 << 20) -> DataFrame:
     """Rows whose ``time`` lies more than ``allowed`` before the greatest
     ``time`` among rows with a smaller ``key``.
 
@@ -55,9 +60,11 @@ def late_arrivals(df: DataFrame, key: str = "flow_id", time: str = "stime",
     cut into fixed-width blocks, each block gets an in-block running maximum
     (a window partitioned by block, so each task holds at most one block),
     and the maxima of all earlier blocks come from a small per-block table.
-    A range frame on the key excludes copies of the row itself.
+    A range frame on the key excludes copies of the row itself.  A block
+    holds at most ``block_width`` keys, and the per-block table has one row
+    per block, about a millionth of the rows.
     """
-    rows = df.select(key, time).withColumn("_block", F.floor(F.col(key) / F.lit(block_width)))
+    rows = df.select(key, time).withColumn("_block", F.expr(f"`{key}` div {int(block_width)}"))
     w = (Window.partitionBy("_block").orderBy(F.col(key))
          .rangeBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("_in_block", F.max(time).over(w))
