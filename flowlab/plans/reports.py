@@ -5,19 +5,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlab.functions.cleaning import clean_attack_category, clean_service, dst_rate
-from flowlab.operators import profiling as prof
-from flowlab.operators import sampling, stats
+from flowlab.functions.cleaning import clean_attack_category, dst_rate
+from flowlab.operators import sampling
 from flowlab.plans import analysis, profile, quality
 from flowlab.session import fresh_path
-from flowlab.sources.tables import MODEL_PREDICTORS, SCREENED_CATEGORICALS, read_flows, read_table
+from flowlab.sources.tables import MODEL_PREDICTORS, read_flows
 
 SEED = 25
 

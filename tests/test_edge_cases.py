@@ -1,7 +1,5 @@
 """Hand-built rows covering the cleaning, parsing and statistics rules."""
 
-import math
-
 from pyspark.sql import functions as F
 
 from flowlab.functions.cleaning import clean_attack_category, clean_service, format_epoch, safe_ratio

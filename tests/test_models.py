@@ -34,7 +34,6 @@ def test_attack_classifiers_learn(spark, root, job):
 
 
 def test_naive_bayes_matches_closed_form(spark, root):
-    from pyspark.sql import functions as F
     from flowlab.plans.analysis import model_input
     rows = model_input(spark, root)
     train = np.array([(r["label"], *r["pc"]) for r in rows.where("split = 'train' AND label IS NOT NULL").collect()])
