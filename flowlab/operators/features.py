@@ -135,6 +135,12 @@ def l2_normalize_columns(df: DataFrame, pixels: str = "pixels", out: str = "pixe
     return df.withColumn(out, scaled).drop("_norms")
 
 
+def l2_normalize_image(pixels: str = "pixels") -> Column:
+    """Scale a whole pixel list to unit Euclidean length; all-zero stays zero."""
+    norm = F.sqrt(F.aggregate(pixels, F.lit(0.0), lambda a, v: a + v.cast("double") * v.cast("double")))
+    return F.transform(pixels, lambda v: F.when(norm == 0, F.lit(0.0)).otherwise(v.cast("double") / norm))
+
+
 # CIFAR-10 class names, in label order 0-9.
 COLOUR_CLASS_NAMES = ["airplane", "automobile", "bird", "cat", "deer",
                       "dog", "frog", "horse", "ship", "truck"]

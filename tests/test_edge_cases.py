@@ -106,3 +106,9 @@ def test_one_hot_and_names(spark):
     assert names == ["cat", None, None, None]
     s = spark.createDataFrame([([0.2, 0.5, 0.5],), ([float("nan"), 1.0],), (None,)], "s array<double>")
     assert [r[0] for r in s.select(argmax("s")).collect()] == [1, None, None]
+
+
+def test_whole_image_normalisation(spark):
+    df = spark.createDataFrame([([3.0, 4.0],), ([0.0, 0.0],)], "pixels array<double>")
+    got = [r[0] for r in df.select(feat.l2_normalize_image("pixels")).collect()]
+    assert got == [[0.6, 0.8], [0.0, 0.0]]
