@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flowlab.functions.arrays import argmax, has_nan
 from flowlab.operators.ordered import exclusive_prefix_sums
+from flowlab.operators.quality import dedupe
 
 EPS = 1e-7
 
@@ -19,7 +20,7 @@ EPS = 1e-7
 def scored_rows(scores: DataFrame, key: str = "score_id") -> DataFrame:
     """Distinct examples with a label and a NaN-free score list, plus
     ``prediction`` (first largest score) and ``k`` (list length)."""
-    rows = scores.dropDuplicates([key])
+    rows = dedupe(scores, key)
     ok = F.col("label").isNotNull() & F.col("scores").isNotNull() & ~has_nan("scores")
     return rows.where(ok).withColumns({"prediction": argmax("scores"),
                                        "k": F.size("scores").cast("int")})
@@ -27,7 +28,7 @@ def scored_rows(scores: DataFrame, key: str = "score_id") -> DataFrame:
 
 def decode(scores: DataFrame, key: str = "score_id") -> DataFrame:
     """Prediction and top score per distinct example; null for missing or NaN lists."""
-    rows = scores.dropDuplicates([key])
+    rows = dedupe(scores, key)
     pred = argmax("scores")
     top = F.when(pred.isNotNull(), F.element_at("scores", pred + 1))
     return rows.withColumns({"prediction": pred, "top_score": top})

@@ -21,9 +21,12 @@ def exclusive_prefix_sums(df: DataFrame, group: Sequence[str], order: str,
     """Add ``before_<v>`` = sum of ``v`` over rows of the same group with a
     smaller ``order`` value.  (group, order) must be unique, as after an
     aggregation by them."""
+    from flowlab.session import materialize
     group = list(group)
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *group, order).withColumn("_part", F.spark_partition_id())
+    # Range bounds are sampled once: both uses below read the same copy.
+    ranged = materialize(df.repartitionByRange(n, *group, order)
+                         .withColumn("_part", F.spark_partition_id()))
     local = Window.partitionBy("_part", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumns({f"_local_{v}": F.coalesce(F.sum(v).over(local), F.lit(0)) for v in values})
     totals = ranged.groupBy("_part", *group).agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])

@@ -87,10 +87,12 @@ def shuffle_into_shards(df: DataFrame, key: str, shards: int, seed: int,
     u = keyed_uniform(key, seed)
     rows = df.withColumn("_u", u).withColumn("shard", F.floor(F.col("_u") * F.lit(shards)).cast("int"))
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = (rows.repartitionByRange(n, "shard", "_u", key)
-                   .sortWithinPartitions("shard", "_u", key)
-                   .withColumn("_part", F.spark_partition_id())
-                   .withColumn("_seq", F.monotonically_increasing_id()))
+    from flowlab.session import materialize
+    # Stored once, so partition ids and sequence numbers are fixed for both uses.
+    ordered = materialize(rows.repartitionByRange(n, "shard", "_u", key)
+                          .sortWithinPartitions("shard", "_u", key)
+                          .withColumn("_part", F.spark_partition_id())
+                          .withColumn("_seq", F.monotonically_increasing_id()))
     counts = (ordered.groupBy("_part", "shard")
                      .agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")))
     w = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,6 +10,7 @@ from flowlab.functions.cleaning import clean_attack_category, cleaned_flow_colum
 from flowlab.functions.keys import keyed_uniform, keyed_uniform_sql
 from flowlab.operators import features as feat
 from flowlab.operators import sampling, stats
+from flowlab.operators.quality import dedupe
 from flowlab.plans.profile import CLEAN_ATTACK_SQL, pearson_sql
 from flowlab.sources.tables import (CONTINUOUS_COLUMNS, DISCRETE_COLUMNS, MODEL_PREDICTORS,
                                     SCREENED_CATEGORICALS, read_flows, read_table)
@@ -277,7 +278,7 @@ def pca_components(spark: SparkSession, root: str, k: int = 5, seed: int = 25) -
 
 
 def _distinct_images(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "images").dropDuplicates(["image_id"])
+    return dedupe(read_table(spark, root, "images"), "image_id")
 
 
 def standardize_pixels(spark: SparkSession, root: str) -> DataFrame:
@@ -308,7 +309,7 @@ def l2_normalize_pixels(spark: SparkSession, root: str) -> DataFrame:
 def one_hot_labels(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Image class ids as n-long indicator lists."""
     from flowlab.functions.arrays import one_hot
-    images = read_table(spark, root, "images", ["image_id", "label"]).dropDuplicates(["image_id"])
+    images = dedupe(read_table(spark, root, "images", ["image_id", "label"]), "image_id")
     return images.select("image_id", "label", one_hot("label", n).alias("one_hot"))
 
 
@@ -321,7 +322,7 @@ FROM images
 
 def name_image_labels(spark: SparkSession, root: str) -> DataFrame:
     """Class names of image labels: CIFAR-10 names for colour, digits as text."""
-    images = read_table(spark, root, "images", ["image_id", "dataset", "label"]).dropDuplicates(["image_id"])
+    images = dedupe(read_table(spark, root, "images", ["image_id", "dataset", "label"]), "image_id")
     lab = F.col("label")
     digit = F.when((lab >= 0) & (lab <= 9), lab.cast("string"))
     colour = feat.name_labels("label", feat.COLOUR_CLASS_NAMES)

@@ -49,6 +49,20 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where a result feeds two branches that must see the very same
+    partitions (partition ids, row order), and to cut long lineage; the
+    copy survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under :func:`work_root`."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -74,3 +74,20 @@ def test_scored_rows_skip_nan_and_null(spark):
                                "score_id long, run_id long, example_id long, label int, scores array<double>")
     got = {r["score_id"]: r["prediction"] for r in ev.scored_rows(df).collect()}
     assert got == {1: 1, 5: 0}
+
+
+def test_prefix_sums_on_shuffled_input_match_brute_force(spark):
+    from pyspark.sql import functions as F
+    from flowlab.operators.ordered import exclusive_prefix_sums
+    df = (spark.range(90000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7919 % 90001).alias("o"),
+                                    (F.col("id") % 11).alias("v"))
+          .repartition(5, F.rand(3)))
+    got = {(r["g"], r["o"]): r["before_v"]
+           for r in exclusive_prefix_sums(df, ["g"], "o", ["v"], partitions=7).collect()}
+    rows = sorted((r["g"], r["o"], r["v"]) for r in df.collect())
+    running, last_g = 0, None
+    for g, o, v in rows:
+        if g != last_g:
+            running, last_g = 0, g
+        assert got[(g, o)] == running
+        running += v
