@@ -53,3 +53,19 @@ def test_naive_bayes_matches_closed_form(spark, root):
     assert agree == len(test)
     run = models.naive_bayes_detector_run(spark, root)
     assert 0.5 < run.test_roc_area_hard <= 1.0 and 0.5 < run.cv_roc_area <= 1.0
+
+
+def test_perceptron_back_end_learns_trial_rule(spark):
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    from flowlab.operators import classifiers as clf
+    from flowlab.plans import neural as jobs
+    from tests.conftest import data_root
+    rows = jobs._trial_inputs(spark, data_root("sf0.1"))
+    data = clf.as_training(rows, "x", "side_effect")
+    model = clf.perceptron([1, 16, 32, 2]).fit(data.where(F.col("split") == "train"))
+    pred = model.transform(data.where(F.col("split") == "test"))
+    acc = pred.agg(F.avg((F.col("prediction") == F.col("target")).cast("double"))).first()[0]
+    assert acc > 0.85
+    assert pred.select(vector_to_array("probability").alias("p")).first()["p"] is not None
