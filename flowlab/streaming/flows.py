@@ -8,6 +8,8 @@ off without losing or repeating output.  ``run`` drains what has arrived
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,26 @@ LINE_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType())])
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int | None):
+    """Number of state-store partitions for a query started inside the block.
+
+    A stateful query fixes this when its checkpoint is created (from
+    ``spark.sql.shuffle.partitions``); size it to the expected state, not to
+    the batch jobs of the session.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def read_stream(spark: SparkSession, source: str, schema: T.StructType,
                 files_per_batch: int = 1) -> DataFrame:
     """Parquet files arriving in ``source``, oldest first."""
@@ -61,16 +83,19 @@ def attack_window_counts(stream: DataFrame, width: str = "5 minutes",
     return counts.select(F.col("w.start").alias("window_start"), "attack_cat", "flows")
 
 
-def run_append(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def run_append(stream: DataFrame, sink: str, checkpoint: str,
+               state_partitions: int | None = None) -> None:
     """Append the stream's rows to a Parquet folder (exactly once) and stop
     when the source is drained."""
-    q = (stream.writeStream.format("parquet").outputMode("append")
-               .option("path", sink).option("checkpointLocation", checkpoint)
-               .trigger(availableNow=True).start())
+    with _state_partitions(stream.sparkSession, state_partitions):
+        q = (stream.writeStream.format("parquet").outputMode("append")
+                   .option("path", sink).option("checkpointLocation", checkpoint)
+                   .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def run_upsert(stream: DataFrame, table: str, checkpoint: str, key: list[str]) -> None:
+def run_upsert(stream: DataFrame, table: str, checkpoint: str, key: list[str],
+               state_partitions: int | None = None) -> None:
     """Run an aggregation in update mode and upsert each micro-batch's
     changed rows into a keyed table; a replayed batch is skipped."""
     spark = stream.sparkSession
@@ -79,8 +104,9 @@ def run_upsert(stream: DataFrame, table: str, checkpoint: str, key: list[str]) -
         merge_batch(spark, table, batch.withColumn("_batch", F.lit(batch_id)),
                     f"batch-{batch_id}", key, "_batch")
 
-    q = (stream.writeStream.outputMode("update").foreachBatch(upsert)
-               .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with _state_partitions(spark, state_partitions):
+        q = (stream.writeStream.outputMode("update").foreachBatch(upsert)
+                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
@@ -93,7 +119,8 @@ def line_stream(spark: SparkSession, source: str) -> DataFrame:
     return read_stream(spark, source, LINE_SCHEMA)
 
 
-def run_line_ingest(stream: DataFrame, out: str, checkpoint: str, limit: str = "1 hour") -> None:
+def run_line_ingest(stream: DataFrame, out: str, checkpoint: str, limit: str = "1 hour",
+                    state_partitions: int | None = None) -> None:
     """Parse arriving capture lines into typed flows and quarantine short
     lines.  Repeated deliveries (same line_id and arrival time) are dropped
     within ``limit`` of the latest arrival.  Each micro-batch writes both
@@ -107,6 +134,7 @@ def run_line_ingest(stream: DataFrame, out: str, checkpoint: str, limit: str = "
         flows.write.mode("overwrite").parquet(f"{out}/flows/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
 
-    q = (deduped.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True).start())
+    with _state_partitions(stream.sparkSession, state_partitions):
+        q = (deduped.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+                    .trigger(availableNow=True).start())
     q.awaitTermination()
