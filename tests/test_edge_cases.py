@@ -1,4 +1,7 @@
-"""Hand-built rows covering the cleaning, parsing and statistics rules."""
+"""Hand-built rows covering the cleaning, parsing and statistics rules.
+
+All rows and capture lines here are made up for the test.
+"""
 
 from pyspark.sql import functions as F
 

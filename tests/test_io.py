@@ -7,6 +7,7 @@ from flowlab.sources import io
 def test_csv_inferred(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(folder, "corr.csv")
+    # A correlation file made up for the test.
     with open(path, "w") as f:
         f.write("name,corr\nsbytes,0.25\n Spkts,-0.5\n")
     df = io.read_csv_inferred(spark, path)

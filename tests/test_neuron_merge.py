@@ -38,6 +38,7 @@ def test_merge_matches_latest(spark, duck, root):
 def test_merge_batch_is_idempotent(spark):
     import datetime as dt
     from flowlab.operators.merge import merge_batch, read_current
+    # History rows made up for the test.
     t = dt.datetime(2026, 3, 1)
     schema = "run_id long, epoch int, metric string, value double, logged_at timestamp"
     a = spark.createDataFrame([(1, 1, "loss", 0.9, t), (1, 2, "loss", 0.8, t)], schema)

@@ -78,6 +78,7 @@ def test_shards_do_not_depend_on_partitioning(spark, root):
 
 def test_undersample_errors(spark):
     from flowlab.operators import sampling
+    # Labels made up for the test.
     only_zero = spark.createDataFrame([(1, 0), (2, 0)], "flow_id long, label int")
     with pytest.raises(ValueError):
         sampling.undersample(only_zero, 25)

@@ -27,6 +27,7 @@ def test_matches_sql(spark, duck, root, job, sql):
 
 
 def _hard(spark, tp, fn, fp, tn):
+    # Hard predictions made up for the test.
     rows = ([(1, 1, 1.0)] * tp + [(1, 1, 0.0)] * fn + [(1, 0, 1.0)] * fp + [(1, 0, 0.0)] * tn)
     return spark.createDataFrame(rows, "run_id long, label int, score double")
 

@@ -7,6 +7,7 @@ from flowlab.streaming import flows as st
 
 
 def _row(flow_id, stime, attack_cat=""):
+    # A flow record made up for the test.
     values = {n: None for n, _ in FLOW_FIELDS}
     values.update(stime=stime, ltime=stime, attack_cat=attack_cat, service="-", label=0,
                   srcip="10.0.0.1", dstip="10.0.0.2", proto="tcp", state="CON")
