@@ -69,3 +69,24 @@ def test_perceptron_back_end_learns_trial_rule(spark):
     acc = pred.agg(F.avg((F.col("prediction") == F.col("target")).cast("double"))).first()[0]
     assert acc > 0.85
     assert pred.select(vector_to_array("probability").alias("p")).first()["p"] is not None
+
+
+def test_multiclass_naive_bayes_matches_closed_form(spark, root):
+    from pyspark.sql import functions as F
+    from flowlab.plans import models as m
+    from flowlab.plans.analysis import model_input
+    rows = model_input(spark, root)
+    train, test = m.multiclass_sets(rows)
+    data = np.array([(r["attack_cat_index"], *r["pc"]) for r in train.select("attack_cat_index", "pc").collect()])
+    y, x = data[:, 0].astype(int), data[:, 1:]
+    eps = 1e-9 * x.var(0).max()
+    classes = sorted(set(y))
+    stats = [(np.log((y == c).mean()), x[y == c].mean(0), x[y == c].var(0) + eps) for c in classes]
+    pred = {r["flow_id"]: r["prediction"] for r in m.naive_bayes_attack_types(spark, root).collect()}
+    agree = total = 0
+    for r in test.select("flow_id", "pc").collect():
+        v = np.array(r["pc"])
+        ll = [p - 0.5 * np.sum(np.log(2 * np.pi * var) + (v - mu) ** 2 / var) for p, mu, var in stats]
+        agree += classes[int(np.argmax(ll))] == pred[r["flow_id"]]
+        total += 1
+    assert total and agree == total
