@@ -37,14 +37,17 @@ def one_hot(label: str | Column, n: int) -> Column:
 
 
 def array_sum(arr: str | Column) -> Column:
+    """Sum of a numeric array as double (0 for an empty array)."""
     return F.aggregate(_col(arr), F.lit(0.0), lambda acc, x: acc + x.cast("double"))
 
 
 def sum_squares(arr: str | Column) -> Column:
+    """Sum of squares of a numeric array as double."""
     return F.aggregate(_col(arr), F.lit(0.0),
                        lambda acc, x: acc + x.cast("double") * x.cast("double"))
 
 
 def dot(a: str | Column, b: str | Column) -> Column:
+    """Dot product of two numeric arrays."""
     return F.aggregate(F.zip_with(_col(a), _col(b), lambda x, y: x * y), F.lit(0.0),
                        lambda acc, v: acc + v)

@@ -55,10 +55,12 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
 
 
 def src_rate() -> Column:
+    """Source bytes per source TTL (null for a zero or null TTL)."""
     return safe_ratio("sbytes", "sttl")
 
 
 def dst_rate() -> Column:
+    """Destination bytes per destination TTL (null for a zero or null TTL)."""
     return safe_ratio("dbytes", "dttl")
 
 

@@ -69,6 +69,7 @@ def per_class_recall(cells: DataFrame, group: str = "run_id") -> DataFrame:
 
 
 def accuracy(rows: DataFrame, group: str = "run_id") -> DataFrame:
+    """Rows and share of correct predictions per group."""
     return rows.groupBy(group).agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
@@ -84,6 +85,7 @@ def _class_table(rows: DataFrame, group: str) -> DataFrame:
 
 
 def weighted_precision(rows: DataFrame, group: str = "run_id") -> DataFrame:
+    """Per-class precision (0 if never predicted) weighted by true class size."""
     t = _class_table(rows, group)
     p = F.coalesce(F.try_divide(F.col("n_correct").cast("double"), F.col("n_pred").cast("double")), F.lit(0.0))
     return t.groupBy(group).agg(
@@ -91,6 +93,7 @@ def weighted_precision(rows: DataFrame, group: str = "run_id") -> DataFrame:
 
 
 def weighted_f1(rows: DataFrame, group: str = "run_id") -> DataFrame:
+    """Per-class F1 (0 when precision and recall are 0) weighted by true class size."""
     t = _class_table(rows, group)
     p = F.coalesce(F.try_divide(F.col("n_correct").cast("double"), F.col("n_pred").cast("double")), F.lit(0.0))
     r = F.col("n_correct").cast("double") / F.col("n_label")

@@ -16,6 +16,7 @@ EPS = 1e-7
 
 
 def weighted_sum(cols: Sequence[str], weights: Sequence[float], bias: float) -> Column:
+    """bias + sum of weight * column."""
     z = F.lit(float(bias))
     for c, w in zip(cols, weights):
         z = z + F.col(c) * F.lit(float(w))
@@ -23,15 +24,18 @@ def weighted_sum(cols: Sequence[str], weights: Sequence[float], bias: float) ->
 
 
 def sigmoid(z: Column) -> Column:
+    """Logistic function of a column."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
 def score(df: DataFrame, cols: Sequence[str], weights: Sequence[float], bias: float) -> DataFrame:
+    """Adds the weighted sum and the neuron's output p."""
     z = weighted_sum(cols, weights, bias)
     return df.withColumns({"weighted_sum": z, "p": sigmoid(z)})
 
 
 def log10_loss(p: Column, y: Column) -> Column:
+    """Binary cross-entropy in base 10 with p clipped to [1e-7, 1 - 1e-7]."""
     q = F.least(F.greatest(p, F.lit(EPS)), F.lit(1 - EPS))
     return -(y * F.log10(q) + (F.lit(1.0) - y) * F.log10(F.lit(1.0) - q))
 
@@ -58,6 +62,7 @@ def train(df: DataFrame, cols: Sequence[str], label: str, weights: Sequence[floa
 
 
 def history_frame(spark, history: list[tuple], n_weights: int) -> DataFrame:
+    """Per-epoch history rows (epoch, loss, weights, bias) as a DataFrame."""
     fields = [T.StructField("epoch", T.IntegerType()), T.StructField("loss", T.DoubleType())]
     fields += [T.StructField(f"w{i}", T.DoubleType()) for i in range(n_weights)]
     fields += [T.StructField("bias", T.DoubleType())]

@@ -45,10 +45,12 @@ def sentinel_counts(df: DataFrame, col: str, token: str = "-") -> DataFrame:
 
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """Distinct values of a column, null included."""
     return df.select(col).distinct()
 
 
 def value_counts(df: DataFrame, col: str, name: str = "instances") -> DataFrame:
+    """Rows per value of a column, null included."""
     return df.groupBy(col).agg(F.count(F.lit(1)).alias(name))
 
 
@@ -145,6 +147,7 @@ def traffic_totals(df: DataFrame, places: int = 2) -> DataFrame:
 
 
 def mean_and_pop_stddev(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Mean and population deviation of each column, one row."""
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")

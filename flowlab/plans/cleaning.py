@@ -52,6 +52,7 @@ def format_flow_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def epoch_text_sql(c: str) -> str:
+    """Epoch seconds as day-first UTC text, in DuckDB SQL."""
     return f"strftime(make_timestamp({c} * 1000000), '%d-%m-%Y %H:%M:%S')"
 
 
@@ -121,6 +122,7 @@ NORMAL_FLOWS_SQL = "SELECT * FROM netflows WHERE label = 0"
 
 
 def clean_service_sql(other: str | None = None) -> str:
+    """The service cleaning rule in DuckDB SQL."""
     rest = "service" if other is None else f"'{other}'"
     return f"CASE WHEN service = '-' THEN 'unused' ELSE {rest} END"
 

@@ -28,6 +28,7 @@ FOLDS = 3
 
 @contextmanager
 def persisted(df: DataFrame):
+    """Persist a DataFrame (memory, spilling to disk) for the block, then release it."""
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield df
@@ -60,12 +61,14 @@ def multiclass_sets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def binary_predictions(model, test: DataFrame) -> DataFrame:
+    """flow_id, label, probability of class 1 and hard prediction of a fitted model."""
     pred = model.transform(test)
     return pred.select("flow_id", "label", vector_to_array("probability")[1].alias("probability"),
                        F.col("prediction").cast("int").alias("prediction"))
 
 
 def multiclass_predictions(model, test: DataFrame) -> DataFrame:
+    """flow_id, attack category, its index and the predicted index."""
     return model.transform(test).select("flow_id", "attack_cat", "attack_cat_index", "prediction")
 
 
@@ -155,6 +158,7 @@ def _tuning_table(spark, tuned: clf.Tuned, columns: list[tuple[str, str, str]],
 
 
 def tune_lr(train: DataFrame) -> clf.Tuned:
+    """Keyed three-fold search of the logistic-regression grid by ROC area."""
     lr = clf.logistic_regression()
     return clf.tune(lr, clf.grid(lr, **LR_GRID), clf.roc_evaluator(), train, "fold")
 
@@ -171,6 +175,7 @@ def tune_binary_detector(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tune_rf(train: DataFrame) -> clf.Tuned:
+    """Keyed three-fold search of the random-forest grid by weighted F1."""
     rf = clf.random_forest(SEED)
     return clf.tune(rf, clf.grid(rf, **RF_GRID), clf.f1_evaluator(), train, "fold")
 

@@ -43,4 +43,5 @@ def describe_schema(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def table_comment(spark: SparkSession, table: str, db: str) -> str | None:
+    """The comment declared on a catalog table."""
     return spark.catalog.getTable(f"{db}.{table}").description

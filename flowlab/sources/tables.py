@@ -58,6 +58,7 @@ MODELLING_COLUMNS = ["state", "service", "sload", "dload", "sintpkt", "dintpkt",
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -68,4 +69,5 @@ def read_table(spark: SparkSession, root: str, name: str, cols: list[str] | None
 
 
 def read_flows(spark: SparkSession, root: str, cols: list[str] | None = None) -> DataFrame:
+    """Scan the flow table, optionally only some columns."""
     return read_table(spark, root, "netflows", cols)

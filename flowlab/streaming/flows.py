@@ -53,6 +53,7 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 
 def flow_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Flow records (flow_id and the 49 columns) arriving as Parquet files."""
     return read_stream(spark, source, flow_schema(with_id="flow_id"))
 
 
@@ -111,11 +112,13 @@ def run_upsert(stream: DataFrame, table: str, checkpoint: str, key: list[str],
 
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
+    """The current content of a table kept by :func:`run_upsert`."""
     cur = read_current(spark, table)
     return cur.drop("_batch") if cur is not None else None
 
 
 def line_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Capture lines arriving as Parquet files."""
     return read_stream(spark, source, LINE_SCHEMA)
 
 
