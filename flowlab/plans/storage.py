@@ -49,13 +49,20 @@ def ingest_flow_text(spark: SparkSession, root: str, out: str | None = None) ->
     done = _ledger_files(spark, out)
     if done is not None:
         lines = lines.join(done.select("file_name").distinct(), "file_name", "left_anti")
-    flows, bad = parse_flow_lines(lines, LINE_KEYS)
     import uuid
-    batch = uuid.uuid4().hex[:12]
-    flows.write.mode("overwrite").parquet(f"{out}/flows/batch={batch}")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch}")
-    (lines.select("file_name").distinct().withColumn("batch", F.lit(batch))
-          .write.mode("append").parquet(f"{out}/_ledger"))
+
+    from pyspark import StorageLevel
+    # Lines are read and deduplicated once; the three writes below reuse them.
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        flows, bad = parse_flow_lines(lines, LINE_KEYS)
+        batch = uuid.uuid4().hex[:12]
+        flows.write.mode("overwrite").parquet(f"{out}/flows/batch={batch}")
+        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch}")
+        (lines.select("file_name").distinct().withColumn("batch", F.lit(batch))
+              .write.mode("append").parquet(f"{out}/_ledger"))
+    finally:
+        lines.unpersist()
     return read_ingested(spark, out)
 
 
