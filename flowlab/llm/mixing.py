@@ -24,14 +24,16 @@ def _share_out(nodes: DataFrame) -> DataFrame:
     above its ``room``.
 
     What a full child leaves over goes to its siblings by their weights.  With
-    siblings in order of room by weight, the first ones are full, and the
-    level at which the others stand follows from running sums.
+    siblings in order of room by weight, running sums give the level (tokens
+    per weight) that the rest would reach if all before were full.  It rises
+    as long as they are, so its maximum is the level where the others stand.
     """
     order = Window.partitionBy("parent").orderBy(F.col("room") / F.col("weight"), "node")
     full = F.coalesce(F.sum("room").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     rest = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
-    part = F.least(F.col("room"), (F.col("given") - full) / rest * F.col("weight"))
-    return nodes.withColumn("given", F.greatest(F.lit(0.0), part))
+    level = F.max("level").over(Window.partitionBy("parent"))
+    return (nodes.withColumn("level", (F.col("given") - full) / rest)
+            .withColumn("given", F.least(F.col("room"), level * F.col("weight"))))
 
 
 def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple, float],
@@ -76,12 +78,12 @@ def _place(seed: int, epoch: Column, id_: Column) -> Column:
     return F.xxhash64(F.lit(seed), epoch.cast("long"), id_)
 
 
-def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, float], id_column: str = "doc_id",
+def mix(docs: DataFrame, levels: Mapping[str, str], weights: Mapping[tuple, float], id_column: str = "doc_id",
         tokens: Column | None = None, total: float | None = None, max_epochs: float = 4.0, seed: int = 0) -> DataFrame:
     """Documents in the amounts that :func:`leaf_budgets` allots to their leaf.
 
-    ``levels`` names the levels of the source tree, top first, and says how to
-    compute them.  A leaf's documents pass in seeded epochs, each in an order
+    ``levels`` names the levels of the source tree, top first, each with the SQL
+    expression that gives it.  A leaf's documents pass in seeded epochs, each in an order
     of its own: whole ones as long as the budget lasts, then as many from the
     next as fit before the first that doesn't.  ``tokens`` is by default the
     number of words of ``text``; nulls count 0.
@@ -91,9 +93,10 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, f
     stand at one place of the order and are taken or left together.
     """
     tokens = F.regexp_count(F.col("text"), F.lit(r"\S+")) if tokens is None else tokens
-    leaf = _node(list(levels.values()))
+    paths = [F.expr(level) for level in levels.values()]
+    leaf = _node(paths)
     names = [f"level_{i}" for i in range(len(levels))]
-    sizes = materialize(docs.select(*[c.cast("string").alias(n) for n, c in zip(names, levels.values())], leaf.alias("leaf"),
+    sizes = materialize(docs.select(*[c.cast("string").alias(n) for n, c in zip(names, paths)], leaf.alias("leaf"),
                                     F.col(id_column).alias("id"), F.coalesce(tokens.cast("long"), F.lit(0)).alias("tokens")))
     leaves = sizes.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     whole = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(0)

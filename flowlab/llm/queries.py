@@ -24,9 +24,9 @@ URL_RULES = [
 ]
 # The open crawl is one domain and all other sources the second, twice as heavy.
 SOURCE_TREE = {
-    "domain": F.when(F.col("source") == "src0", "crawl").otherwise("collections"),
-    "lang": F.col("lang"),
-    "source": F.col("source"),
+    "domain": "if(source = 'src0', 'crawl', 'collections')",
+    "lang": "lang",
+    "source": "source",
 }
 SOURCE_WEIGHTS = {("crawl",): 1.0, ("collections",): 2.0, ("crawl", "en"): 2.0, ("collections", "en"): 2.0}
 
