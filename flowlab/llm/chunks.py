@@ -15,6 +15,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlab.session import materialize
+
 WINDOW = 16       # bytes that the hash reaches back
 END_BITS = 5      # a chunk end every 2**5 bytes on average, after the shortest length
 SHORTEST, LONGEST = 8, 1024
@@ -79,8 +81,10 @@ def shared_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     kind = texts.schema["id"].dataType.simpleString()
     chunks = texts.mapInArrow(_chunks, f"digest long, id {kind}, start long, stop long, first_word long, end_word long")
     # Sums by digest leave one row a chunk and task; most chunks occur once and go here.
-    kept = chunks.groupBy("digest").agg(F.min("id").alias("kept_id"), F.max("id").alias("last_id")).where("kept_id <> last_id")
-    later = chunks.join(kept.select("digest", "kept_id"), "digest").where("id <> kept_id")
+    # Written first, so that adaptive execution can split the join at a chunk that very many share.
+    kept = materialize(chunks.groupBy("digest").agg(F.min("id").alias("kept_id"), F.max("id").alias("last_id"))
+                       .where("kept_id <> last_id").select("digest", "kept_id"))
+    later = chunks.join(kept, "digest").where("id <> kept_id")
     order = Window.partitionBy("id").orderBy("start", "stop")
     reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
     runs = (later.withColumn("gap", F.coalesce(F.col("start") > reached, F.lit(False)).cast("long"))

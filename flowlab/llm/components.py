@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from flowlab.session import materialize
 
 
-def _min_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("a").agg(F.min("b").alias("low"))
+def _with_least(edges: DataFrame) -> DataFrame:
+    """Edges with the least ``b`` of their ``a`` in ``low``.
+
+    The least ones are written first: a join of two plain tables is one that
+    adaptive execution can split where ``a`` is a hub.
+    """
+    return edges.join(materialize(edges.groupBy("a").agg(F.min("b").alias("low"))), "a")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -34,9 +39,9 @@ def components(edges: DataFrame) -> DataFrame:
             return stars.toDF("node", "root")
         seen = now
         both = stars.union(stars.select("b", "a"))
-        large = (both.join(_min_neighbour(both), "a").where("b > a")
+        large = (_with_least(both).where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
-        small = (large.join(_min_neighbour(large), "a")
+        small = (_with_least(large)
                  .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
                  .select("e.a", "e.b").where("a <> b").distinct())

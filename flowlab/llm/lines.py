@@ -9,6 +9,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlab.session import materialize
+
 _SPACE = b" \t\n\x0b\f\r"
 
 
@@ -65,8 +67,9 @@ def drop_shared_lines(docs: DataFrame, id_column: str = "doc_id", text_column: s
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     lines = texts.where("id is not null").mapInArrow(lambda b: _keys_in(b, min_chars), f"key binary, id {kind}")
-    shared = (lines.groupBy("key").agg(F.count_distinct("id").alias("n"), F.max("id").alias("last_id"))
-              .where(F.col("n") >= min_docs))
+    # Written first, so that adaptive execution can split the join at a line that very many share.
+    shared = materialize(lines.groupBy("key").agg(F.count_distinct("id").alias("n"), F.max("id").alias("last_id"))
+                         .where(F.col("n") >= min_docs).select("key", "last_id"))
     drops = (lines.join(shared, "key").where("id <> last_id")
              .groupBy("id").agg(F.collect_set("key").alias("keys")))
     rows = (docs.select(F.struct("*").alias("doc"))

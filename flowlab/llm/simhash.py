@@ -178,7 +178,7 @@ def near_links(prints: DataFrame, max_bits: int = 4, bucket_rows: int = 50_000)
     """
     buckets = prints.select("fingerprint", F.posexplode(F.array(*[
         F.col("fingerprint").bitwiseAND(F.lit(m)) for m in _block_masks(max_bits)])).alias("block", "shared"))
-    sizes = buckets.groupBy("block", "shared").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sizes = materialize(buckets.groupBy("block", "shared").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     part, parts = F.pmod(F.xxhash64("fingerprint"), F.col("parts")), F.col("parts")
     meetings = F.when(parts == 1, F.array(F.lit(0).cast("long"))).otherwise(F.transform(
         F.filter(F.sequence(F.lit(0).cast("long"), parts - 1), lambda x: x != part),
