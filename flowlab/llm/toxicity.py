@@ -173,13 +173,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     model = ToxicityModel(character_costs(docs, text_column))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    def of_text(text: str | None) -> list[str]:
+        words = shared.value.restored_words(text)
+        return ["=" + w for w in words] + list({w[:n] for w in words for n in STEMS if len(w) > n})
+
     @F.arrow_udf("array<string>")
     def features(texts: pa.Array) -> pa.Array:
-        out = []
-        for text in texts:
-            words = shared.value.restored_words(text.as_py())
-            out.append(["=" + w for w in words] + list({w[:n] for w in words for n in STEMS if len(w) > n}))
-        return pa.array(out, pa.list_(pa.string()))
+        # Few texts at a time: the words of a whole batch would take far more room than the texts.
+        parts = [pa.array([of_text(text.as_py()) for text in texts.slice(at, 32)], pa.list_(pa.string()))
+                 for at in range(0, max(1, len(texts)), 32)]
+        return pa.concat_arrays(parts)
 
     marked = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label")).dropna()
               .groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(max_labelled))
