@@ -196,7 +196,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     counter = CountVectorizer(inputCol="features", outputCol="vector", binary=True, minDF=least, vocabSize=1 << 16).fit(rows)
     # Equal penalties for all words: one that marks many texts is preferred to many that mark a few.
     fitted = LogisticRegression(featuresCol="vector", elasticNetParam=1.0, regParam=0.0005, standardization=False,
-                                maxIter=100).fit(counter.transform(rows).select("label", "vector"))
+                                maxIter=100).fit(
+        counter.transform(rows).select("label", "vector").coalesce(docs.sparkSession.sparkContext.defaultParallelism))
     weights = {counter.vocabulary[i]: float(w) for i, w in enumerate(fitted.coefficients.toArray()) if w}
     model.words = {k[1:]: w for k, w in weights.items() if k[0] == "="}
     model.stems = {k: w for k, w in weights.items() if k[0] != "="}
