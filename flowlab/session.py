@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,6 +64,11 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def stable_path(spark: SparkSession, name: str, *settings) -> str:
+    """A folder under :func:`work_root` that is the same for the same settings."""
+    return f"{work_root(spark)}/{name}-{hashlib.sha256(repr(settings).encode()).hexdigest()[:12]}"
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under :func:`work_root`."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
