@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from flowlab.sources.tables import FLOW_COLUMNS
 
-# Text layout of formatted flow times (day first).
-TIME_FORMAT = "dd-MM-yyyy HH:mm:ss"
 
 
 def _col(c: str | Column) -> Column:
@@ -23,14 +21,17 @@ def clean_service(c: str | Column = "service", other: str | None = None) -> Colu
     return F.when(c == F.lit("-"), F.lit("unused")).otherwise(rest)
 
 
-def format_epoch(c: str | Column, fmt: str = TIME_FORMAT) -> Column:
-    """Epoch seconds as text in UTC, whatever the session time zone.
+def format_epoch(c: str | Column) -> Column:
+    """Epoch seconds as ``dd-MM-yyyy HH:mm:ss`` in UTC, whatever the session
+    time zone; null stays null.
 
-    Adding seconds to a zone-less epoch keeps the arithmetic independent of
-    ``spark.sql.session.timeZone``; null stays null.
+    The time is kept without a zone throughout: ``date_format`` would pass
+    through the session's, which skips an hour when daylight saving begins.
     """
     ntz = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    return F.date_format(F.timestamp_add("SECOND", _col(c).cast("bigint"), ntz), fmt)
+    text = F.timestamp_add("SECOND", _col(c).cast("bigint"), ntz).cast("string")
+    return F.concat(F.substring(text, 9, 2), F.lit("-"), F.substring(text, 6, 2), F.lit("-"),
+                    F.substring(text, 1, 4), F.substring(text, 11, 9))
 
 
 def clean_attack_category(c: str | Column = "attack_cat") -> Column:
@@ -64,5 +65,5 @@ def dst_rate() -> Column:
     return safe_ratio("dbytes", "dttl")
 
 
-__all__ = ["TIME_FORMAT", "FLOW_COLUMNS", "clean_service", "format_epoch",
+__all__ = ["FLOW_COLUMNS", "clean_service", "format_epoch",
            "clean_attack_category", "cleaned_flow_columns", "safe_ratio", "src_rate", "dst_rate"]

@@ -3,12 +3,15 @@ cleaned flows, write the feature tables and export analysis tables."""
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlab.operators import profiling as prof
+from flowlab.operators.merge import _exists
 from flowlab.operators.quality import dedupe
 from flowlab.plans.cleaning import clean_flows
 from flowlab.plans.profile import CLEAN_ATTACK_SQL
@@ -28,50 +31,42 @@ def parsed_lines(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return parse_flow_lines(lines, LINE_KEYS)
 
 
-def _ledger_files(spark: SparkSession, out: str) -> DataFrame | None:
-    from flowlab.operators.merge import _exists
-    if not _exists(spark, f"{out}/_ledger"):
-        return None
-    return spark.read.parquet(f"{out}/_ledger")
-
-
 def ingest_flow_text(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse capture lines into typed flows; write the flow table and a
     quarantine of short lines (file, line number and reason).
 
-    Each run ingests only capture files missing from the folder's ledger and
-    writes them as a new batch; the ledger entry for the batch is written
-    after its data, so a restart re-reads no committed file and readers see
-    only committed batches.
+    The folder's ledger knows which lines of each capture file it has seen.  A
+    file with the same lines as before is not parsed again.  Of a file that
+    was delivered in parts, or has late lines, only those that aren't stored
+    yet are added.  A batch counts once its ledger entry is written, after its
+    data, so readers see only complete batches.
     """
     out = out or fresh_path(spark, "flows_from_text")
     lines = dedupe(read_table(spark, root, "flow_lines", LINE_KEYS + ["line"]), "line_id")
-    done = _ledger_files(spark, out)
-    if done is not None:
-        lines = lines.join(done.select("file_name").distinct(), "file_name", "left_anti")
-    import uuid
-
-    from pyspark import StorageLevel
-    # Lines are read and deduplicated once; the three writes below reuse them.
+    # Lines are read and deduplicated once; everything below reuses them.
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        flows, bad = parse_flow_lines(lines, LINE_KEYS)
-        batch = uuid.uuid4().hex[:12]
-        flows.write.mode("overwrite").parquet(f"{out}/flows/batch={batch}")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch}")
-        (lines.select("file_name").distinct().withColumn("batch", F.lit(batch))
-              .write.mode("append").parquet(f"{out}/_ledger"))
+        files = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"),
+                                               F.sum(F.xxhash64("line_id").cast("decimal(38,0)")).alias("line_ids"))
+        new = lines
+        if _exists(spark, f"{out}/_ledger"):
+            files = files.join(spark.read.parquet(f"{out}/_ledger"), ["file_name", "n_lines", "line_ids"], "left_anti")
+            stored = read_ingested(spark, out).select("line_id").union(read_ingested(spark, out, "quarantine").select("line_id"))
+            new = lines.join(files, "file_name", "left_semi").join(stored, "line_id", "left_anti")
+        flows, bad = parse_flow_lines(new, LINE_KEYS)
+        batch = f"b{uuid.uuid4().hex[:12]}"
+        flows.write.parquet(f"{out}/flows/batch={batch}")
+        bad.write.parquet(f"{out}/quarantine/batch={batch}")
+        files.withColumn("batch", F.lit(batch)).write.mode("append").parquet(f"{out}/_ledger")
     finally:
         lines.unpersist()
     return read_ingested(spark, out)
 
 
 def read_ingested(spark: SparkSession, out: str, part: str = "flows") -> DataFrame:
-    """Rows of committed batches only."""
-    ledger = spark.read.parquet(f"{out}/_ledger").select("batch").distinct()
-    paths = [f"{out}/{part}/batch={r['batch']}" for r in ledger.collect()]
-    df = reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in paths])
-    return df.select(*LINE_KEYS, *FLOW_COLUMNS)
+    """Rows of complete batches: ``flows``, or ``quarantine``."""
+    batches = spark.read.parquet(f"{out}/_ledger").select("batch").distinct()
+    return spark.read.parquet(f"{out}/{part}").join(batches, "batch", "left_semi").drop("batch")
 
 
 def union_flow_batches(spark: SparkSession, root: str) -> DataFrame:

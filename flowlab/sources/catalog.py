@@ -15,7 +15,7 @@ _LISTING = T.StructType([T.StructField("position", T.IntegerType()),
 def register_flows(spark: SparkSession, db: str, table: str, path: str, comment: str) -> None:
     """Create and select ``db``, then declare an external text table of the
     49 flow columns over ``path``; the files stay where they are.  Declaring
-    again is a no-op."""
+    again points the table at the folder given last."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     spark.catalog.setCurrentDatabase(db)
     cols = ", ".join(f"`{n}` {t.upper()}" for n, t in FLOW_FIELDS)
@@ -27,6 +27,8 @@ def register_flows(spark: SparkSession, db: str, table: str, path: str, comment:
         OPTIONS (header 'false', sep ',', quote '\\u0000', nullValue '\\\\N')
         COMMENT '{comment_sql}'
         LOCATION '{path_sql}'""")
+    spark.sql(f"ALTER TABLE `{db}`.`{table}` SET LOCATION '{path_sql}'")
+    spark.catalog.refreshTable(f"`{db}`.`{table}`")
 
 
 def list_columns(spark: SparkSession, table: str, db: str | None = None) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from flowlab.sources.tables import FLOW_COLUMNS, FLOW_FIELDS
 
+# Decimal notation; casts alone would also take 1.5f, 2d and 0x1p3.
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # A header line: the 49 column names joined by commas.
 FLOW_HEADER = ",".join(FLOW_COLUMNS)
 NULL_TOKEN = "\\N"
@@ -38,6 +40,8 @@ def typed_fields(fields: Column, fields_spec=FLOW_FIELDS, null_token: str | None
         raw = F.try_element_at(fields, F.lit(i + 1))
         if null_token is not None:
             raw = F.when(raw == F.lit(null_token), F.lit(None).cast("string")).otherwise(raw)
+        if typ == "float":
+            raw = F.when(raw.rlike(_DECIMAL), raw)
         value = raw if typ == "string" else raw.try_cast(typ)
         out.append(value.alias(name))
     return out

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlab.functions.cleaning import clean_attack_category, cleaned_flow_columns
-from flowlab.operators.merge import merge_batch, read_current
+from flowlab.operators.merge import _exists, merge_batch, read_current
 from flowlab.sources.flow_text import parse_flow_lines
 from flowlab.sources.tables import flow_schema
 
@@ -102,8 +102,7 @@ def run_upsert(stream: DataFrame, table: str, checkpoint: str, key: list[str],
     spark = stream.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, table, batch.withColumn("_batch", F.lit(batch_id)),
-                    f"batch-{batch_id}", key, "_batch")
+        merge_batch(spark, table, batch.withColumn("_batch", F.lit(batch_id)), key, "_batch", f"batch-{batch_id}")
 
     with _state_partitions(spark, state_partitions):
         q = (stream.writeStream.outputMode("update").foreachBatch(upsert)
@@ -122,22 +121,32 @@ def line_stream(spark: SparkSession, source: str) -> DataFrame:
     return read_stream(spark, source, LINE_SCHEMA)
 
 
-def run_line_ingest(stream: DataFrame, out: str, checkpoint: str, limit: str = "1 hour",
-                    state_partitions: int | None = None) -> None:
-    """Parse arriving capture lines into typed flows and quarantine short
-    lines.  Repeated deliveries (same line_id and arrival time) are dropped
-    within ``limit`` of the latest arrival.  Each micro-batch writes both
-    sinks into its own batch folder, overwritten if the batch is replayed."""
-    deduped = (stream.withWatermark("received_at", limit)
-                     .dropDuplicates(["line_id", "received_at"]))
+def run_line_ingest(stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Parse arriving capture lines into typed flows and quarantine short lines.
+
+    However late a line comes, it is kept, and a repeated delivery is dropped:
+    each micro-batch leaves out the line_ids that are stored already.  Only
+    rows of the capture files in the micro-batch are looked up for that.  Each
+    micro-batch writes both sinks into its own folder, overwritten if the
+    batch is replayed.
+    """
+    spark = stream.sparkSession
     keys = ["line_id", "file_name", "line_no"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        flows, bad = parse_flow_lines(batch, keys)
+        new = batch.dropDuplicates(["line_id"])
+        files = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
+        for sink in ("flows", "quarantine"):
+            if _exists(spark, f"{out}/{sink}"):
+                stored = spark.read.parquet(f"{out}/{sink}").where(
+                    (F.col("batch") < batch_id) & F.col("file_name").isin(files))
+                new = new.join(stored.select("line_id"), "line_id", "left_anti")
+        new = new.persist()
+        flows, bad = parse_flow_lines(new, keys)
         flows.write.mode("overwrite").parquet(f"{out}/flows/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        new.unpersist()
 
-    with _state_partitions(stream.sparkSession, state_partitions):
-        q = (deduped.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-                    .trigger(availableNow=True).start())
+    q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).start())
     q.awaitTermination()

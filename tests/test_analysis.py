@@ -31,11 +31,12 @@ def test_matches_sql(spark, duck, root, job, sql):
     assert_same(job(spark, root), duck, sql, approx=1e-6)
 
 
-def test_chi2_survival_known_values():
-    assert abs(stats.chi2_sf(3.841458820694124, 1) - 0.05) < 1e-9
-    assert abs(stats.chi2_sf(18.307038053275146, 10) - 0.05) < 1e-9
-    assert abs(stats.chi2_sf(2.0, 2) - math.exp(-1.0)) < 1e-12
-    assert stats.chi2_sf(0.0, 3) == 1.0
+def test_chi2_survival_known_values(spark):
+    known = [(3.841458820694124, 1, 0.05), (18.307038053275146, 10, 0.05), (2.0, 2, math.exp(-1.0)), (0.0, 3, 1.0),
+             (1e10, 10 ** 10, 0.5), (5.0, 0, None)]
+    rows = spark.createDataFrame(known, "x double, k long, p double")
+    for r in rows.withColumn("tail", stats.chi2_sf(rows.x, rows.k)).collect():
+        assert r.tail == r.p or abs(r.tail - r.p) < (1e-5 if r.k > 10 else 1e-9)
 
 
 def test_chi_square_against_numpy(spark, duck, root):

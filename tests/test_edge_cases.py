@@ -30,8 +30,9 @@ def test_time_text_ignores_session_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
-        df = spark.createDataFrame([(1421927414,), (None,)], "t long")
-        assert [r[0] for r in df.select(format_epoch("t")).collect()] == ["22-01-2015 11:50:14", None]
+        # The last one falls into the hour that this zone skips in spring.
+        df = spark.createDataFrame([(1421927414,), (None,), (1772937000,)], "t long")
+        assert [r[0] for r in df.select(format_epoch("t")).collect()] == ["22-01-2015 11:50:14", None, "08-03-2026 02:30:00"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
 

@@ -45,8 +45,27 @@ def test_merge_batch_is_idempotent(spark):
     b = spark.createDataFrame([(1, 1, "loss", 0.5, t + dt.timedelta(hours=1))], schema)
     target = os.path.join(tempfile.mkdtemp(prefix="merge-"), "t")
     key = ["run_id", "epoch", "metric"]
-    assert merge_batch(spark, target, b, "b", key, "logged_at")
-    assert merge_batch(spark, target, a, "a", key, "logged_at")
-    assert not merge_batch(spark, target, a, "a", key, "logged_at")
+    assert merge_batch(spark, target, b, key, "logged_at", "b")
+    assert merge_batch(spark, target, a, key, "logged_at", "a")
+    assert not merge_batch(spark, target, a, key, "logged_at", "a")
     got = {r["epoch"]: r["value"] for r in read_current(spark, target).collect()}
     assert got == {1: 0.5, 2: 0.8}
+
+
+def test_late_rows_of_a_merged_period_are_kept(spark, duck, root):
+    base = tempfile.mkdtemp(prefix="late-")
+    target = os.path.join(base, "history")
+    # The first delivery has every other row of every period.
+    spark.read.parquet(f"{root}/run_history.parquet").where("epoch % 2 = 0").write.parquet(f"{base}/run_history.parquet")
+    runs.merge_run_history(spark, base, target)
+    assert_same(runs.merge_run_history(spark, root, target), duck, runs.MERGE_RUN_HISTORY_SQL)
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    from flowlab.operators.merge import merge_batch, read_current
+    target = os.path.join(tempfile.mkdtemp(prefix="merge-"), "t")
+    merge_batch(spark, target, spark.range(200).selectExpr("id", "1 AS at", "0 AS value"), ["id"], "at")
+    merge_batch(spark, target, spark.range(1).selectExpr("id", "2 AS at", "5 AS value"), ["id"], "at")
+    assert len([d for d in os.listdir(f"{target}/v=1") if d.startswith("bucket=")]) == 1
+    got = {r["id"]: r["value"] for r in read_current(spark, target).collect()}
+    assert got == {i: 5 if i == 0 else 0 for i in range(200)}

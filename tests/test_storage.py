@@ -26,6 +26,33 @@ def test_ingest_matches_sql(spark, duck, root):
     assert again.count() == got.count()
 
 
+def test_files_delivered_in_parts_are_completed(spark, duck, root):
+    base, out = tempfile.mkdtemp(prefix="parts-"), _tmp("ingest")
+    lines = spark.read.parquet(f"{root}/flow_lines.parquet")
+    for part, rows in (("odd", "line_id % 2 = 1"), ("even", "line_id % 2 = 0 and line_id % 3 > 0")):
+        lines.where(rows).write.parquet(f"{base}/{part}/flow_lines.parquet")
+        storage.ingest_flow_text(spark, f"{base}/{part}", out)
+    assert_same(storage.ingest_flow_text(spark, root, out), duck, storage.INGEST_FLOW_TEXT_SQL)
+    assert set(storage.read_ingested(spark, out, "quarantine").columns) == {"line_id", "file_name", "line_no", "fields", "reason"}
+
+
+def test_only_decimal_numbers_are_floats(spark):
+    from flowlab.sources.flow_text import typed_fields
+    texts = ["1.5", " -2e3", ".5", "7.", "1.5f", "2d", "0x1p3", "NaN", "", "1 2"]
+    rows = spark.createDataFrame([([t],) for t in texts], "f array<string>")
+    got = [r[0] for r in rows.select(*typed_fields(rows.f, [("x", "float")])).collect()]
+    assert got == [1.5, -2000.0, 0.5, 7.0] + [None] * 6
+
+
+def test_table_follows_the_folder_registered_last(spark, root):
+    counts = []
+    for scale in ("sf0.001", "sf0.01"):
+        own = os.path.join(os.path.dirname(root), scale)
+        storage.register_flow_table(spark, own, db="flowtest2", table="flows")
+        counts.append((spark.table("flowtest2.flows").count(), spark.read.parquet(f"{own}/flow_lines.parquet").count()))
+    assert counts[0][0] < counts[1][0] and counts[1][0] > 0.9 * counts[1][1]
+
+
 def test_union_keeps_everything(spark, duck, root):
     n_flows = duck.execute("SELECT count(*) FROM netflows").fetchone()[0]
     n_parsed = duck.execute(f"SELECT count(*) FROM ({storage.INGEST_FLOW_TEXT_SQL})").fetchone()[0]

@@ -59,3 +59,19 @@ def test_window_counts_accept_late_rows(spark):
     got = {(r["window_start"].timestamp() if hasattr(r["window_start"], "timestamp") else r["window_start"],
             r["attack_cat"]): r["flows"] for r in st.read_upserted(spark, table).collect()}
     assert sorted(got.values()) == [2, 2]
+
+
+def test_delayed_capture_lines_are_kept_once(spark):
+    import datetime as dt
+    base = tempfile.mkdtemp(prefix="stream-")
+    source, out, ckpt = (os.path.join(base, x) for x in ("src", "out", "ckpt"))
+    # Capture lines made up for the test; the second file comes a day late.
+    text = ",".join(["1"] * 49)
+    at = dt.datetime(2026, 3, 2)
+    deliveries = [[(1, "a", 1, text, at), (2, "a", 2, "short", at)],
+                  [(3, "b", 1, text, at - dt.timedelta(days=1)), (1, "a", 1, text, at), (2, "a", 2, "short", at)]]
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, st.LINE_SCHEMA).coalesce(1).write.parquet(f"{source}/part-{i}")
+        st.run_line_ingest(st.line_stream(spark, f"{source}/*/*.parquet"), out, ckpt)
+    assert sorted(r["line_id"] for r in spark.read.parquet(f"{out}/flows").collect()) == [1, 3]
+    assert [r["line_id"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == [2]
