@@ -17,8 +17,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,24 +168,28 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     texts, those whose ids have the smallest hashes.  With labels of one kind
     only, all texts get the same score.
     """
+    # Imported here because tasks load this module too and have no use for them.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import CountVectorizer
+
     model = ToxicityModel(character_costs(docs, text_column))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def of_text(text: str | None) -> list[str]:
-        words = shared.value.restored_words(text)
-        return ["=" + w for w in words] + list({w[:n] for w in words for n in STEMS if len(w) > n})
-
-    @F.arrow_udf("array<string>")
-    def features(texts: pa.Array) -> pa.Array:
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Few texts at a time: the words of a whole batch would take far more room than the texts.
-        parts = [pa.array([of_text(text.as_py()) for text in texts.slice(at, 32)], pa.list_(pa.string()))
-                 for at in range(0, max(1, len(texts)), 32)]
-        return pa.concat_arrays(parts)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 32):
+                part, out = batch.slice(at, 32), []
+                for text in part["text"]:
+                    words = shared.value.restored_words(text.as_py())
+                    out.append(["=" + w for w in words] + list({w[:n] for w in words for n in STEMS if len(w) > n}))
+                yield pa.record_batch([part["label"], pa.array(out, pa.list_(pa.string()))], ["label", "features"])
 
     marked = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label")).dropna()
               .groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(max_labelled))
     rows = materialize(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-                       .join(F.broadcast(marked), "id").select("label", features("text").alias("features")))
+                       .join(F.broadcast(marked), "id").select("label", "text")
+                       .mapInArrow(features, "label double, features array<string>"))
     kinds = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(kinds) < 2:
         model.intercept = 20.0 if kinds.get(1.0) else -20.0
