@@ -23,11 +23,6 @@ def argmax(arr: str | Column) -> Column:
     return F.when(a.isNull() | (F.size(a) == 0) | has_nan(a), F.lit(None).cast("int")).otherwise(pos)
 
 
-def element_at0(arr: str | Column, idx: str | Column) -> Column:
-    """Element at a 0-based index; null when out of range."""
-    return F.try_element_at(_col(arr), _col(idx).cast("int") + 1)
-
-
 def one_hot(label: str | Column, n: int) -> Column:
     """n-long indicator list, 1.0 at ``label``; null for null or out-of-range."""
     lab = _col(label)
@@ -45,9 +40,3 @@ def sum_squares(arr: str | Column) -> Column:
     """Sum of squares of a numeric array as double."""
     return F.aggregate(_col(arr), F.lit(0.0),
                        lambda acc, x: acc + x.cast("double") * x.cast("double"))
-
-
-def dot(a: str | Column, b: str | Column) -> Column:
-    """Dot product of two numeric arrays."""
-    return F.aggregate(F.zip_with(_col(a), _col(b), lambda x, y: x * y), F.lit(0.0),
-                       lambda acc, v: acc + v)

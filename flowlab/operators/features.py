@@ -103,10 +103,9 @@ def pixel_moments(train: DataFrame, by: str, pixels: str = "pixels") -> DataFram
 def standardize_pixels(train: DataFrame, apply_to: DataFrame, by: str = "dataset",
                        pixels: str = "pixels") -> DataFrame:
     """(p - mean) / sd with one mean and population sd per group learned on
-    ``train``; sd 0 gives 0.  The moments table has one row per group and
-    is joined by broadcast (its size is the number of datasets)."""
+    ``train``; sd 0 gives 0."""
     m = pixel_moments(train, by, pixels)
-    j = apply_to.join(F.broadcast(m), by, "left")
+    j = apply_to.join(m, by, "left")
     sd, mu = F.col("pixel_sd"), F.col("pixel_mean")
     out = F.transform(pixels, lambda p: F.when(sd == 0, F.lit(0.0))
                       .otherwise((p.cast("double") - mu) / sd))

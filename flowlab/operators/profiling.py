@@ -90,19 +90,14 @@ def top_values(df: DataFrame, cols: Sequence[str], k: int = 5,
                exprs: dict[str, Column] | None = None, ascending: bool = False) -> DataFrame:
     """The ``k`` most (or least) frequent values of each column.
 
-    Counts come from one exploded aggregation; each feature's top-k is a
-    per-partition top-k merged on one task (``TakeOrderedAndProject``), so
-    no task ever sorts a whole column.  Ties break by value, null last.
+    Counts come from one exploded aggregation, ranked within each feature.
+    Spark keeps only the first ``k`` of every task's part before it brings a
+    feature's values together.  Ties break by value, null last.
     """
-    counts = long_value_counts(df, cols, exprs)
-    parts = [
-        _top(counts.where(F.col("feature") == F.lit(c)), "value", k, ascending)
-        for c in cols
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("feature", "rank", "value", "instances")
+    instances = F.col("instances").asc() if ascending else F.col("instances").desc()
+    order = Window.partitionBy("feature").orderBy(instances, F.col("value").asc_nulls_last())
+    ranked = long_value_counts(df, cols, exprs).withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("feature", "rank", "value", "instances")
 
 
 def modal_values(df: DataFrame, cols: Sequence[str],

@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 from flowlab.functions.keys import keyed_uniform
 
 
-def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Append ``b`` to ``a`` by column name, keeping duplicates."""
-    return a.unionByName(b)
-
-
 def sample_rows(df: DataFrame, fraction: float, seed: int, key: str = "flow_id") -> DataFrame:
     """Bernoulli sample without replacement: keep rows with u(key) < fraction."""
     return df.where(keyed_uniform(key, seed) < F.lit(fraction))

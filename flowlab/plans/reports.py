@@ -38,15 +38,15 @@ def model_input_pipeline(k: int = 5) -> Pipeline:
 def prepare_model_input_run(spark: SparkSession, root: str, out: str | None = None,
                             k: int = 5) -> tuple[PipelineModel, str]:
     """Split flows first, balance the training rows, fit the pipeline on
-    them, and write every flow's components with both targets.  Targets are
-    never among the predictors.  Returns the fitted pipeline and the folder."""
+    them, and write the components of the balanced training rows and of all
+    test rows with both targets.  Targets are never among the predictors.  Returns the fitted pipeline and the folder."""
     out = out or fresh_path(spark, "model_input")
     flows = read_flows(spark, root).withColumns({
         "attack_cat": clean_attack_category("attack_cat"), "dtrate": dst_rate()})
     flows = flows.withColumn("split", sampling.split_column("flow_id", (0.7, 0.3), SEED))
     balanced = sampling.undersample(flows.where(F.col("split") == "train"), SEED)
     model = model_input_pipeline(k).fit(balanced)
-    result = model.transform(flows).select(
+    result = model.transform(balanced.unionByName(flows.where(F.col("split") == "test"))).select(
         "flow_id", "split", vector_to_array("pcaFeatures").alias("pc"), "label", "attack_cat",
         "attack_cat_index")
     result.write.mode("overwrite").parquet(f"{out}/data")
@@ -55,7 +55,7 @@ def prepare_model_input_run(spark: SparkSession, root: str, out: str | None = No
 
 
 def prepare_model_input(spark: SparkSession, root: str) -> DataFrame:
-    """The five-component model input of every complete flow, with both targets."""
+    """The five-component model input, with both targets: balanced training flows and all test flows."""
     _, out = prepare_model_input_run(spark, root)
     return spark.read.parquet(f"{out}/data")
 

@@ -90,3 +90,11 @@ def test_multiclass_naive_bayes_matches_closed_form(spark, root):
         agree += classes[int(np.argmax(ll))] == pred[r["flow_id"]]
         total += 1
     assert total and agree == total
+
+
+def test_written_training_rows_are_balanced(spark, root):
+    from flowlab.plans import reports
+    counts = {(r["split"], r["label"]): r["count"] for r in
+              reports.prepare_model_input(spark, root).groupBy("split", "label").count().collect()}
+    assert 0.6 < counts["train", 0] / counts["train", 1] < 1.7
+    assert counts["test", 0] > 3 * counts["test", 1]
