@@ -78,3 +78,23 @@ def late_arrivals(df: DataFrame, key: str = "flow_id", time: str = "stime",
                .select(key, time, "seen_max",
                        (F.col("seen_max") - F.col(time)).alias("lateness_seconds")))
     return out.dropDuplicates([key])
+
+
+def incidents(df: DataFrame, source: str = "srcip", time: str = "stime", gap: int = 1800) -> DataFrame:
+    """Adds ``incident``, the start time of the incident that a row belongs to.
+
+    Rows of one source belong together as long as each comes at most ``gap``
+    after the one before.  Rows within one block of ``gap`` seconds always do,
+    so only a source's blocks are put in order, never all its rows: a busy
+    source has 48 half-hour blocks a day, however many rows it sends.  Rows
+    without a time form an incident of their own.
+    """
+    rows = df.withColumn("_block", F.expr(f"floor(`{time}` / {int(gap)})"))
+    blocks = rows.groupBy(source, "_block").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+    order = Window.partitionBy(source).orderBy("_block")
+    new = F.coalesce(F.col("_first") - F.lag("_last").over(order) > gap, F.lit(True))
+    blocks = blocks.withColumn("_start", F.when(new, F.struct(F.col("_first").alias("at"))))
+    blocks = blocks.select(F.col(source).alias("_source"), F.col("_block").alias("_of"),
+                           F.last("_start", ignorenulls=True).over(order)["at"].alias("incident"))
+    same = F.col(source).eqNullSafe(F.col("_source")) & F.col("_block").eqNullSafe(F.col("_of"))
+    return rows.join(blocks, same).drop("_block", "_source", "_of")

@@ -12,6 +12,8 @@ from flowlab.operators import features as feat
 from flowlab.operators import sampling, stats
 from flowlab.operators.quality import dedupe
 from flowlab.plans.profile import CLEAN_ATTACK_SQL, pearson_sql
+from flowlab.session import fresh_path
+from flowlab.sources.io import query_view, read_csv_inferred
 from flowlab.sources.tables import (CONTINUOUS_COLUMNS, DISCRETE_COLUMNS, MODEL_PREDICTORS,
                                     SCREENED_CATEGORICALS, read_flows, read_table)
 
@@ -101,6 +103,23 @@ WHERE corr IS NOT NULL AND NOT isnan(corr) AND (corr >= 0.15 OR corr <= -0.15)
 """
 
 
+def screen_correlation_file(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the label correlations as a headed text file, and select
+    features from the file by SQL: those of at least 0.15 in absolute value,
+    without ct_state_ttl.  Publishing again replaces the file."""
+    out = out or fresh_path(spark, "label_correlations")
+    label_correlations(spark, root).coalesce(1).write.mode("overwrite").option("header", "true").csv(out)
+    return query_view(read_csv_inferred(spark, out), "label_correlation_file", """
+        SELECT name, CAST(corr AS DOUBLE) AS corr FROM label_correlation_file
+        WHERE NOT isnan(corr) AND (corr >= 0.15 OR corr <= -0.15) AND name <> 'ct_state_ttl'""")
+
+
+SCREEN_CORRELATION_FILE_SQL = f"""
+SELECT name, corr FROM ({LABEL_CORRELATIONS_SQL})
+WHERE (corr >= 0.15 OR corr <= -0.15) AND name <> 'ct_state_ttl'
+"""
+
+
 def describe_continuous(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample deviation, min and max of continuous columns and rates."""
     flows = read_flows(spark, root, CONTINUOUS_COLUMNS + ["sbytes", "sttl", "dbytes", "dttl"])

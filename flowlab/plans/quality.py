@@ -218,3 +218,29 @@ def heavy_hitter_sources(spark: SparkSession, root: str, share: float = 0.01) ->
     total = flows.agg(F.count(F.lit(1)))
     counts = flows.groupBy("srcip").agg(F.count(F.lit(1)).alias("est_flows"))
     return counts.where(F.col("est_flows") >= F.lit(share) * total.scalar())
+
+
+def attack_incidents(spark: SparkSession, root: str, gap: int = 1800) -> DataFrame:
+    """Attack flows of each source grouped into incidents: an incident ends
+    when the source starts no attack for more than ``gap`` seconds."""
+    cols = ["flow_id", "srcip", "dstip", "stime", "attack_cat", "sbytes", "dbytes"]
+    attacks = quality.dedupe(read_flows(spark, root, cols + ["label"]).where("label = 1").select(*cols))
+    kind = clean_attack_category("attack_cat")
+    size = lambda c: F.coalesce(F.col(c).cast("long"), F.lit(0))
+    return (quality.incidents(attacks, gap=gap).groupBy("srcip", "incident")
+            .agg(F.min("stime").alias("first_stime"), F.max("stime").alias("last_stime"),
+                 F.count(F.lit(1)).alias("flows"), F.count_distinct("dstip").alias("destinations"),
+                 F.count_distinct(F.when(kind != "None", kind)).alias("attack_types"),
+                 F.sum(size("sbytes") + size("dbytes")).alias("total_bytes"))
+            .drop("incident"))
+
+
+ATTACK_INCIDENTS_SQL = f"""
+WITH a AS (SELECT DISTINCT ON (flow_id) *, {CLEAN_ATTACK_SQL} AS kind FROM netflows WHERE label = 1),
+m AS (SELECT *, coalesce(stime - lag(stime) OVER (PARTITION BY srcip ORDER BY stime, flow_id) > 1800, true) AS new FROM a),
+i AS (SELECT *, sum(new::INTEGER) OVER (PARTITION BY srcip ORDER BY stime, flow_id) AS incident FROM m)
+SELECT srcip, min(stime) AS first_stime, max(stime) AS last_stime, count(*) AS flows,
+       count(DISTINCT dstip) AS destinations, count(DISTINCT kind) FILTER (WHERE kind <> 'None') AS attack_types,
+       sum(coalesce(sbytes, 0)::BIGINT + coalesce(dbytes, 0))::BIGINT AS total_bytes
+FROM i GROUP BY srcip, incident
+"""

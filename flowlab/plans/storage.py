@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from flowlab.operators import profiling as prof
 from flowlab.operators.merge import _exists
 from flowlab.operators.quality import dedupe
+from flowlab.operators.stats import distribution_distance
 from flowlab.plans.cleaning import clean_flows
 from flowlab.plans.profile import CLEAN_ATTACK_SQL
 from flowlab.session import fresh_path
 from flowlab.sources import catalog
 from flowlab.sources.flow_text import parse_flow_lines, read_delimited, write_delimited
+from flowlab.sources.io import save_orc, save_table
 from flowlab.sources.tables import (CATEGORICAL_COLUMNS, CONTINUOUS_COLUMNS, DISCRETE_COLUMNS,
                                     FLOW_COLUMNS, FLOW_FIELDS, read_flows, read_table)
 
@@ -116,6 +118,8 @@ FEATURE_TABLES = {
     "discrete_features": DISCRETE_COLUMNS,
     "continuous_features": CONTINUOUS_COLUMNS,
 }
+DISTRIBUTIONS = {"attack_category_distribution": "attack_cat", "label_distribution": "label",
+                 "protocol_distribution": "proto"}
 
 
 def write_feature_tables(cleaned: DataFrame, out: str) -> dict[str, str]:
@@ -150,9 +154,7 @@ def analysis_tables(flows: DataFrame) -> dict[str, DataFrame]:
     tables = {"clean_data": cleaned}
     for name, cols in FEATURE_TABLES.items():
         tables[name] = cleaned.select(*cols)
-    dist = {"attack_category_distribution": "attack_cat", "label_distribution": "label",
-            "protocol_distribution": "proto"}
-    for name, c in dist.items():
+    for name, c in DISTRIBUTIONS.items():
         tables[name] = prof.value_counts(cleaned, c)
     tables["duration_distribution"] = prof.histogram(cleaned, "dur", 1.0)
     return tables
@@ -213,3 +215,70 @@ SELECT line_id, file_name, line_no,
        {", ".join(_field_sql(i, t) + " AS " + n for i, (n, t) in enumerate(FLOW_FIELDS))}
 FROM f WHERE len(fs) >= 49
 """
+
+
+DRIFT_COLUMNS = [c for c in DISCRETE_COLUMNS if c != "label"] + CONTINUOUS_COLUMNS
+
+
+def capture_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the numeric columns of captured lines have drifted from the
+    stored flows, on which detectors are trained."""
+    stored = dedupe(read_flows(spark, root, ["flow_id", *DRIFT_COLUMNS]))
+    captured, _ = parsed_lines(spark, root)
+    return distribution_distance(stored, captured, DRIFT_COLUMNS)
+
+
+def _values_sql(table: str, stored: int) -> str:
+    return "\nUNION ALL ".join(f"SELECT '{c}' AS feature, {c}::DOUBLE AS value, {stored} AS stored FROM {table}"
+                               for c in DRIFT_COLUMNS)
+
+
+CAPTURE_DRIFT_SQL = f"""
+WITH parsed AS ({INGEST_FLOW_TEXT_SQL}), flows AS (SELECT DISTINCT ON (flow_id) * FROM netflows),
+v AS ({_values_sql("flows", 1)}
+UNION ALL {_values_sql("parsed", 0)}),
+c AS (SELECT feature, value, sum(stored) AS s, count(*) - sum(stored) AS c FROM v
+      WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL),
+r AS (SELECT feature, s, c, sum(s) OVER w AS s_upto, sum(c) OVER w AS c_upto,
+             sum(s) OVER (PARTITION BY feature) AS s_all, sum(c) OVER (PARTITION BY feature) AS c_all
+      FROM c WINDOW w AS (PARTITION BY feature ORDER BY value))
+SELECT feature, s_all::BIGINT AS stored_values, c_all::BIGINT AS captured_values,
+       max(abs(s_upto / s_all - c_upto / c_all)) AS distance
+FROM r GROUP BY ALL
+"""
+
+
+def build_flow_database(spark: SparkSession, root: str, db: str = "flow_analysis", out: str | None = None) -> DataFrame:
+    """Build the flow database from captured text and select it.
+
+    Stores and registers nine tables: typed flows, cleaned flows, the three
+    feature tables (Snappy-compressed ORC) and four distributions.  Each build
+    goes to a new folder, and a table points to it once it is complete, so
+    readers never see half of one.  Returns each table's columns, rows, format
+    and location.
+    """
+    out = out or fresh_path(spark, "flow_database")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    stored: list[str] = []
+
+    def save(name: str, df: DataFrame, orc: bool = False) -> DataFrame:
+        stored.append(name)
+        return (save_orc if orc else save_table)(df, f"`{db}`.`{name}`", f"{out}/{name}")
+
+    flows = save("flows", parsed_lines(spark, root)[0].select(*FLOW_COLUMNS))
+    cleaned = save("clean_flows", clean_flows(flows))
+    for name, cols in FEATURE_TABLES.items():
+        save(name, cleaned.select(*cols), orc=True)
+    for name, col in DISTRIBUTIONS.items():
+        save(name, prof.long_value_counts(cleaned, [col]).select("value", "instances"))
+    save("duration_distribution", prof.histogram(cleaned, "dur", 1.0))
+    spark.catalog.setCurrentDatabase(db)
+    return spark.createDataFrame([_storage_details(spark, db, name) for name in stored],
+                                 "table_name string, column_names string, row_count bigint, storage_format string, location string")
+
+
+def _storage_details(spark: SparkSession, db: str, name: str) -> tuple[str, str, int, str, str]:
+    """Columns, rows, format and location of a table as the catalog has them."""
+    table = spark.table(f"`{db}`.`{name}`")
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE FORMATTED `{db}`.`{name}`").collect()}
+    return name, ",".join(table.columns), table.count(), details["Provider"].lower(), details["Location"]

@@ -8,6 +8,7 @@ off without losing or repeating output.  ``run`` drains what has arrived
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,14 +122,16 @@ def line_stream(spark: SparkSession, source: str) -> DataFrame:
     return read_stream(spark, source, LINE_SCHEMA)
 
 
-def run_line_ingest(stream: DataFrame, out: str, checkpoint: str) -> None:
+def run_line_ingest(stream: DataFrame, out: str, checkpoint: str,
+                    finish: Callable[[DataFrame], DataFrame] = lambda flows: flows) -> None:
     """Parse arriving capture lines into typed flows and quarantine short lines.
 
     However late a line comes, it is kept, and a repeated delivery is dropped:
     each micro-batch leaves out the line_ids that are stored already.  Only
     rows of the capture files in the micro-batch are looked up for that.  Each
     micro-batch writes both sinks into its own folder, overwritten if the
-    batch is replayed.
+    batch is replayed.  ``finish`` turns the typed flows into what is stored
+    of them; it must keep line_id and file_name.
     """
     spark = stream.sparkSession
     keys = ["line_id", "file_name", "line_no"]
@@ -143,7 +146,7 @@ def run_line_ingest(stream: DataFrame, out: str, checkpoint: str) -> None:
                 new = new.join(stored.select("line_id"), "line_id", "left_anti")
         new = new.persist()
         flows, bad = parse_flow_lines(new, keys)
-        flows.write.mode("overwrite").parquet(f"{out}/flows/batch={batch_id}")
+        finish(flows).write.mode("overwrite").parquet(f"{out}/flows/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
         new.unpersist()
 

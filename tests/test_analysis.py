@@ -13,6 +13,7 @@ CASES = [
     (analysis.label_correlations, analysis.LABEL_CORRELATIONS_SQL),
     (analysis.approx_label_correlations, analysis.APPROX_LABEL_CORRELATIONS_SQL),
     (analysis.select_by_correlation, analysis.SELECT_BY_CORRELATION_SQL),
+    (analysis.screen_correlation_file, analysis.SCREEN_CORRELATION_FILE_SQL),
     (analysis.describe_continuous, analysis.DESCRIBE_CONTINUOUS_SQL),
     (analysis.max_abs_scale_rates, analysis.MAX_ABS_SCALE_RATES_SQL),
     (analysis.rate_density, analysis.RATE_DENSITY_SQL),

@@ -10,6 +10,7 @@ CASES = [
     (quality.source_fan_out, quality.SOURCE_FAN_OUT_SQL),
     (quality.hourly_traffic_by_label, quality.HOURLY_TRAFFIC_BY_LABEL_SQL),
     (quality.attack_profile_by_service, quality.ATTACK_PROFILE_BY_SERVICE_SQL),
+    (quality.attack_incidents, quality.ATTACK_INCIDENTS_SQL),
     (quality.sample_flows, quality.SAMPLE_FLOWS_SQL),
     (quality.undersample_normal_flows, quality.UNDERSAMPLE_NORMAL_FLOWS_SQL),
     (quality.train_test_split_flows, quality.TRAIN_TEST_SPLIT_FLOWS_SQL),
@@ -95,3 +96,14 @@ def test_late_arrivals_do_not_depend_on_block_width(spark):
     expected = [(3000, 500, 30990, 30490), (3002, 39000, 40000, 1000)]
     for width in (1, 7, 1 << 20):
         assert sorted(tuple(r) for r in late_arrivals(df, block_width=width).collect()) == expected
+
+
+def test_incidents_end_after_a_pause(spark):
+    from flowlab.operators.quality import incidents
+    # Times made up for the test: pauses of exactly the gap, and of a second more.
+    rows = [("a", t) for t in (-5, 0, 1800, 1800, 3600, 5401, 9000)] + [("b", 3599), (None, 7), ("a", None)]
+    got = incidents(spark.createDataFrame(rows, "srcip string, stime long")).collect()
+    key = lambda r: tuple((x is None, x) for x in r)
+    assert sorted(map(tuple, got), key=key) == sorted(
+        [("a", t, -5) for t in (-5, 0, 1800, 1800, 3600)] + [("a", 5401, 5401), ("a", 9000, 9000), ("b", 3599, 3599),
+         (None, 7, 7), ("a", None, None)], key=key)

@@ -107,3 +107,32 @@ def test_text_round_trip_keeps_blanks_and_nulls(spark):
     write_delimited(df, path)
     back = read_delimited(spark, path, [("a", "string"), ("b", "string"), ("c", "string"), ("d", "int")])
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_capture_drift(spark, duck, root):
+    assert_same(storage.capture_drift(spark, root), duck, storage.CAPTURE_DRIFT_SQL)
+
+
+def test_distance_of_distributions(spark):
+    from flowlab.operators.stats import distribution_distance
+    nan = float("nan")
+    left = spark.createDataFrame([(1, 1.0, None), (2, nan, None), (3, 2.0, None), (4, None, None)], "a int, b float, c int")
+    right = spark.createDataFrame([(3, 5.0, 1), (4, 6.0, None)], "a int, b float, c int")
+    for one, other in ((left, right), (right, left)):
+        got = {r["feature"]: r["distance"] for r in distribution_distance(one, other, ["a", "b", "c"]).collect()}
+        assert got == {"a": 0.5, "b": 1.0, "c": None}
+
+
+def test_database_is_replaced_by_each_build(spark, duck, root):
+    small = os.path.join(os.path.dirname(root), "sf0.001")
+    for source in (small, root, root):
+        built = {r["table_name"]: r for r in storage.build_flow_database(spark, source, db="flowtest3").collect()}
+    assert len(built) == 9
+    for name, row in built.items():
+        table = spark.table(name)  # the database is selected
+        assert table.count() == row["row_count"] and ",".join(table.columns) == row["column_names"] and row["location"]
+        assert (row["storage_format"] == "orc") == name.endswith("_features")
+    n = duck.execute(f"SELECT count(*) FROM ({storage.INGEST_FLOW_TEXT_SQL})").fetchone()[0]
+    assert built["flows"]["row_count"] == built["clean_flows"]["row_count"] == built["discrete_features"]["row_count"] == n
+    for name in ("attack_category_distribution", "label_distribution", "protocol_distribution", "duration_distribution"):
+        assert spark.table(name).agg({"instances": "sum"}).first()[0] == n

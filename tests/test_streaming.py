@@ -2,6 +2,7 @@ import os
 import tempfile
 
 
+from flowlab.sources.flow_text import parse_flow_lines
 from flowlab.sources.tables import FLOW_FIELDS, flow_schema
 from flowlab.streaming import flows as st
 
@@ -75,3 +76,23 @@ def test_delayed_capture_lines_are_kept_once(spark):
         st.run_line_ingest(st.line_stream(spark, f"{source}/*/*.parquet"), out, ckpt)
     assert sorted(r["line_id"] for r in spark.read.parquet(f"{out}/flows").collect()) == [1, 3]
     assert [r["line_id"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == [2]
+
+
+def test_detector_scores_arriving_lines_once(spark, root):
+    from flowlab.sources.tables import read_flows, read_table
+    from flowlab.streaming import detection
+    base = tempfile.mkdtemp(prefix="stream-")
+    source, out, ckpt, saved = (os.path.join(base, x) for x in ("src", "out", "ckpt", "detector"))
+    detector = detection.fit_detector(read_flows(spark, root), saved)
+    lines = read_table(spark, root, "flow_lines").selectExpr("line_id", "file_name", "line_no", "line",
+                                                             "cast(received_at as timestamp) received_at")
+    # The second delivery repeats a part of the first.
+    for i, part in enumerate(("line_id % 3 > 0", "line_id % 3 < 2")):
+        lines.where(part).coalesce(1).write.parquet(f"{source}/part-{i}")
+        found = detection.run_detection(st.line_stream(spark, f"{source}/*/*.parquet"), detector, out, ckpt)
+    rows = found.collect()
+    kept = parse_flow_lines(lines.dropDuplicates(["line_id"]), ["line_id"])[0]
+    assert sorted((r["line_id"], r["label"] or 0) for r in rows) == sorted((r["line_id"], r["label"] or 0) for r in kept.collect())
+    assert all(0 <= r["probability"] <= 1 and r["prediction"] == (r["probability"] > 0.5) for r in rows)
+    right = [[r["prediction"] == label for r in rows if r["label"] == label] for label in (0, 1)]
+    assert sum(sum(r) / len(r) for r in right) / 2 >= 0.85
