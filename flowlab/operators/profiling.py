@@ -88,15 +88,21 @@ def _top(counts: DataFrame, value: str, k: int, ascending: bool) -> DataFrame:
 
 def top_values(df: DataFrame, cols: Sequence[str], k: int = 5,
                exprs: dict[str, Column] | None = None, ascending: bool = False) -> DataFrame:
-    """The ``k`` most (or least) frequent values of each column.
+    """The ``k`` most (or least) frequent values of each column, from one
+    exploded aggregation."""
+    return ranked_values(long_value_counts(df, cols, exprs), k, ascending)
+
+
+def ranked_values(counts: DataFrame, k: int, ascending: bool = False) -> DataFrame:
+    """The ``k`` most (or least) frequent values of each feature in
+    :func:`long_value_counts`.
 
-    Counts come from one exploded aggregation, ranked within each feature.
     Spark keeps only the first ``k`` of every task's part before it brings a
     feature's values together.  Ties break by value, null last.
     """
     instances = F.col("instances").asc() if ascending else F.col("instances").desc()
     order = Window.partitionBy("feature").orderBy(instances, F.col("value").asc_nulls_last())
-    ranked = long_value_counts(df, cols, exprs).withColumn("rank", F.row_number().over(order).cast("int"))
+    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= k).select("feature", "rank", "value", "instances")
 
 

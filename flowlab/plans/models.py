@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import StringIndexer
@@ -193,20 +194,30 @@ def tune_attack_classifier(spark: SparkSession, root: str) -> DataFrame:
 _METRIC_SCHEMA = "model string, stage string, metric string, value double"
 
 
-def _binary_metrics(pred: DataFrame) -> list[tuple[str, float]]:
-    """ROC and PR areas of hard predictions and ROC area of scores, one pass each."""
-    rows = pred.where(F.col("label").isNotNull()).withColumns(
-        {"run_id": F.lit(0), "hard": F.col("prediction").cast("double")})
-    roc_h = ev.roc_area(rows, "hard", "label").first()["roc_area"]
-    pr_h = ev.pr_area(rows, "hard", "label").first()["pr_area"]
-    roc_r = ev.roc_area(rows, "probability", "label").first()["roc_area"]
-    return [("roc_area_hard", roc_h), ("pr_area_hard", pr_h), ("roc_area_raw", roc_r)]
+def _comparison(test: DataFrame, fitted: dict[tuple[str, str], object], predictions, metrics) -> DataFrame:
+    """Metrics of all fitted models, by (name, stage).
+
+    Each model scores the test rows once; then every metric is one grouped
+    aggregation over the predictions of all models.
+    """
+    scored = reduce(DataFrame.unionByName, [predictions(model, test).withColumn("run_id", F.lit("/".join(name)))
+                                            for name, model in fitted.items()])
+    with persisted(scored) as rows:
+        found = [(*r["run_id"].split("/"), metric, r["value"]) for metric, table in metrics(rows).items()
+                 for r in table.toDF("run_id", "value").collect()]
+    return test.sparkSession.createDataFrame(found, _METRIC_SCHEMA)
+
+
+def _binary_metrics(pred: DataFrame) -> dict[str, DataFrame]:
+    """ROC and PR areas of hard predictions and ROC area of scores, by run."""
+    rows = pred.where(F.col("label").isNotNull()).withColumn("hard", F.col("prediction").cast("double"))
+    return {"roc_area_hard": ev.roc_area(rows, "hard", "label"), "pr_area_hard": ev.pr_area(rows, "hard", "label"),
+            "roc_area_raw": ev.roc_area(rows, "probability", "label")}
 
 
 def binary_classifier_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Logistic regression, naive Bayes and boosted trees on one split, before
     and after tuning, scored on the test rows."""
-    out = []
     with persisted(model_input(spark, root)) as rows:
         train, test = binary_sets(rows)
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
@@ -215,28 +226,23 @@ def binary_classifier_comparison(spark: SparkSession, root: str) -> DataFrame:
             tuned = {"lr": tune_lr(train).model,
                      "nb": clf.tune(nb, clf.grid(nb, **NB_GRID), clf.roc_evaluator(), train, "fold").model,
                      "gbt": clf.tune(gbt, [{}], clf.roc_evaluator(), train, "fold").model}
-            for name, est in (("lr", lr), ("nb", nb), ("gbt", gbt)):
-                for stage, model in (("default", est.fit(train)), ("tuned", tuned[name])):
-                    for metric, value in _binary_metrics(binary_predictions(model, test)):
-                        out.append((name, stage, metric, float(value)))
+            fitted = {(name, "default"): est.fit(train) for name, est in (("lr", lr), ("nb", nb), ("gbt", gbt))}
+            fitted |= {(name, "tuned"): model for name, model in tuned.items()}
+            return _comparison(test, fitted, binary_predictions, _binary_metrics)
         finally:
             train.unpersist()
-    return spark.createDataFrame(out, _METRIC_SCHEMA)
 
 
-def _multiclass_metrics(pred: DataFrame) -> list[tuple[str, float]]:
-    rows = pred.withColumns({"run_id": F.lit(0), "label": F.col("attack_cat_index").cast("int"),
-                             "prediction": F.col("prediction").cast("int")})
-    acc = ev.accuracy(rows).first()["accuracy"]
-    f1 = ev.weighted_f1(rows).first()["weighted_f1"]
-    wp = ev.weighted_precision(rows).first()["weighted_precision"]
-    return [("accuracy", acc), ("weighted_f1", f1), ("weighted_precision", wp)]
+def _multiclass_metrics(pred: DataFrame) -> dict[str, DataFrame]:
+    """Accuracy, weighted F1 and weighted precision, by run."""
+    rows = pred.withColumns({"label": F.col("attack_cat_index").cast("int"), "prediction": F.col("prediction").cast("int")})
+    return {"accuracy": ev.accuracy(rows).drop("rows"), "weighted_f1": ev.weighted_f1(rows),
+            "weighted_precision": ev.weighted_precision(rows)}
 
 
 def multiclass_classifier_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Naive Bayes, random forest and decision tree on attack types, before
     and after tuning, scored on the test rows."""
-    out = []
     with persisted(model_input(spark, root)) as rows:
         train, test = multiclass_sets(rows)
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
@@ -246,11 +252,9 @@ def multiclass_classifier_comparison(spark: SparkSession, root: str) -> DataFram
             tuned = {"nb": clf.tune(nb, clf.grid(nb, **NB_GRID), clf.f1_evaluator(), train, "fold").model,
                      "rf": tune_rf(train).model,
                      "dt": clf.tune(dt, clf.grid(dt, **DT_GRID), clf.f1_evaluator(), train, "fold").model}
-            for name, est in (("nb", nb), ("rf", rf), ("dt", dt)):
-                for stage, model in (("default", est.fit(train)), ("tuned", tuned[name])):
-                    for metric, value in _multiclass_metrics(multiclass_predictions(model, test)):
-                        out.append((name, stage, metric, float(value)))
+            fitted = {(name, "default"): est.fit(train) for name, est in (("nb", nb), ("rf", rf), ("dt", dt))}
+            fitted |= {(name, "tuned"): model for name, model in tuned.items()}
+            return _comparison(test, fitted, multiclass_predictions, _multiclass_metrics)
         finally:
             train.unpersist()
             test.unpersist()
-    return spark.createDataFrame(out, _METRIC_SCHEMA)

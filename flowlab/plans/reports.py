@@ -11,10 +11,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlab.functions.cleaning import clean_attack_category, dst_rate
+from flowlab.functions.cleaning import clean_attack_category, clean_service, dst_rate
+from flowlab.operators import profiling as prof
 from flowlab.operators import sampling
 from flowlab.plans import analysis, profile, quality
-from flowlab.session import fresh_path
+from flowlab.session import fresh_path, materialize
 from flowlab.sources.tables import MODEL_PREDICTORS, read_flows
 
 SEED = 25
@@ -60,34 +61,35 @@ def prepare_model_input(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/data")
 
 
-def _long(df: DataFrame, step: str, name: str, value: str) -> DataFrame:
-    return df.select(F.lit(step).alias("step"), F.col(name).cast("string").alias("name"),
-                     F.col(value).cast("double").alias("value"))
+def _fields(df: DataFrame, step: str, name: str) -> DataFrame:
+    """Every other column of ``df`` as rows of a report (step, name, value)."""
+    return df.select(F.inline(F.array(*[
+        F.struct(F.lit(f"{step}_{c}").alias("step"), F.col(name).cast("string").alias("name"),
+                 F.col(c).cast("double").alias("value")) for c in df.columns if c != name])))
 
 
 def flow_feature_analysis(spark: SparkSession, root: str) -> DataFrame:
     """The feature-analysis script as one report (step, name, value):
-    chi-square tests, cardinality screen, label correlations, features
-    selected from the given correlation file, density peaks of the rates,
+    statistics and correlations of the discrete columns, description of the
+    continuous ones, chi-square tests, cardinality screen, label correlations,
+    features selected from the given correlation file, densities of the rates,
     class sizes after balancing, and rows of the written model input."""
-    chi = analysis.chi_square_categories(spark, root)
-    card = analysis.cardinality_screen(spark, root)
-    corr = analysis.label_correlations(spark, root)
-    chosen = analysis.select_by_correlation(spark, root)
-    dens = analysis.rate_density(spark, root).groupBy("feature").agg(F.max("density").alias("peak"))
-    balanced = quality.undersample_normal_flows(spark, root).groupBy("label").agg(
-        F.count(F.lit(1)).alias("rows"))
-    written = prepare_model_input(spark, root).agg(F.count(F.lit(1)).alias("rows"))
+    rows = F.count(F.lit(1)).alias("rows")
+    density = analysis.rate_density(spark, root).select(
+        F.concat_ws(":", "feature", "point_index").alias("point"), "x", "density")
+    pairs = analysis.discrete_correlation_matrix(spark, root)
+    first, second, corr = pairs.columns
     parts = [
-        _long(chi, "chi_square_statistic", "feature", "statistic"),
-        _long(chi, "chi_square_p_value", "feature", "p_value"),
-        _long(card, "cardinality_levels", "feature", "levels"),
-        _long(card.withColumn("kept", F.col("kept").cast("int")), "cardinality_kept", "feature", "kept"),
-        _long(corr, "label_correlation", "name", "corr"),
-        _long(chosen, "selected_feature", "name", "corr"),
-        _long(dens, "density_peak", "feature", "peak"),
-        _long(balanced, "balanced_rows", "label", "rows"),
-        _long(written.withColumn("name", F.lit("model_input")), "written_rows", "name", "rows"),
+        _fields(analysis.discrete_column_stats(spark, root), "discrete", "feature"),
+        _fields(pairs.select(F.concat_ws(":", first, second).alias("pair"), F.col(corr).alias("correlation")), "discrete", "pair"),
+        _fields(analysis.describe_continuous(spark, root), "continuous", "feature"),
+        _fields(analysis.chi_square_categories(spark, root), "chi_square", "feature"),
+        _fields(analysis.cardinality_screen(spark, root), "cardinality", "feature"),
+        _fields(analysis.label_correlations(spark, root), "label", "name"),
+        _fields(analysis.select_by_correlation(spark, root), "selected", "name"),
+        _fields(density, "rate", "point"),
+        _fields(quality.undersample_normal_flows(spark, root).groupBy("label").agg(rows), "balanced", "label"),
+        _fields(prepare_model_input(spark, root).groupBy("split").agg(rows), "written", "split"),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -95,7 +97,8 @@ def flow_feature_analysis(spark: SparkSession, root: str) -> DataFrame:
 def profile_flows(spark: SparkSession, root: str) -> DataFrame:
     """The flow-profiling script as one report (section, item, value, number):
     counts, blank categories, distributions, modes, moments, rate totals,
-    interpacket statistics and correlations."""
+    interpacket statistics and correlations.  All frequencies come from one
+    table of value counts, written once."""
     def scalars(df: DataFrame, section: str) -> DataFrame:
         pairs = F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("number"))
                           for c in df.columns])
@@ -107,18 +110,25 @@ def profile_flows(spark: SparkSession, root: str) -> DataFrame:
                          (F.col(value).cast("string") if value else F.lit(None).cast("string")).alias("value"),
                          F.col(number).cast("double").alias("number"))
 
-    dist = profile.category_distributions(spark, root)
+    cols = ["attack_cat", "label", "proto", "service", "srcip", "dstip"]
+    flows = read_flows(spark, root, cols).withColumn("raw_service", F.col("service"))
+    counts = materialize(prof.long_value_counts(flows, [*cols, "raw_service"], {
+        "attack_cat": clean_attack_category("attack_cat"), "service": clean_service("service")}))
+    of = lambda *features: counts.where(F.col("feature").isin(*features))
+    levels = of("proto", "raw_service").agg(*[
+        F.count_if((F.col("feature") == c) & F.col("value").isNotNull()).alias(f"{name}_levels")
+        for name, c in (("proto", "proto"), ("service", "raw_service"))])
+    addresses = prof.ranked_values(of("srcip", "dstip"), 5)
     parts = [
         scalars(profile.row_counts(spark, root), "row_counts"),
         table(profile.blank_attack_counts(spark, root).withColumn("item", F.lit("blank_attack_cat")),
               "blank_attack_by_label", "item", "label", "instances"),
-        table(profile.unused_service_count(spark, root), "placeholder_service", "service", None, "instances"),
-        scalars(profile.proto_service_levels(spark, root), "levels"),
-        table(dist, "distribution", "feature", "value", "instances"),
-        table(profile.modal_values(spark, root), "mode", "feature", "value", "instances"),
-        table(profile.rarest_protocols(spark, root), "rarest_protocol", "rank", "proto", "instances"),
-        table(profile.top_values(spark, root).withColumn("item", F.concat_ws(":", "feature", "rank")),
-              "top_address", "item", "value", "instances"),
+        table(of("raw_service").where("value = '-'"), "placeholder_service", "value", None, "instances"),
+        scalars(levels, "levels"),
+        table(of("attack_cat", "label", "proto"), "distribution", "feature", "value", "instances"),
+        table(prof.ranked_values(of("srcip", "dstip", "proto", "service"), 1), "mode", "feature", "value", "instances"),
+        table(prof.ranked_values(of("proto"), 5, ascending=True), "rarest_protocol", "rank", "value", "instances"),
+        table(addresses.withColumn("item", F.concat_ws(":", "feature", "rank")), "top_address", "item", "value", "instances"),
         scalars(profile.byte_moments(spark, root), "byte_moments"),
         scalars(profile.traffic_totals(spark, root), "traffic_totals"),
         scalars(profile.interpacket_stats(spark, root), "interpacket"),

@@ -98,3 +98,36 @@ def test_written_training_rows_are_balanced(spark, root):
               reports.prepare_model_input(spark, root).groupBy("split", "label").count().collect()}
     assert 0.6 < counts["train", 0] / counts["train", 1] < 1.7
     assert counts["test", 0] > 3 * counts["test", 1]
+
+
+def test_tuning_reports_fold_means_and_one_choice(spark, root, monkeypatch):
+    from pyspark.sql import functions as F
+    from flowlab.operators import classifiers as clf
+    monkeypatch.setattr(models, "LR_GRID", dict(regParam=[0.1, 0.01], elasticNetParam=[0.2], maxIter=[10]))
+    rows = models.tune_binary_detector(spark, root).collect()
+    assert [(r["reg_param"], r["max_iter"]) for r in rows] == [(0.1, 10), (0.01, 10)]
+    assert [r["chosen"] for r in rows].count(True) == 1
+    assert next(r for r in rows if r["chosen"])["mean_roc_area"] == max(r["mean_roc_area"] for r in rows)
+    train, _ = models.binary_sets(models.model_input(spark, root).persist())
+    areas = []
+    for fold in range(3):
+        fitted = clf.logistic_regression(regParam=0.1, elasticNetParam=0.2, maxIter=10).fit(train.where(F.col("fold") != fold))
+        areas.append(clf.roc_evaluator().evaluate(fitted.transform(train.where(F.col("fold") == fold))))
+    assert abs(rows[0]["mean_roc_area"] - sum(areas) / 3) < 1e-6
+
+
+def test_comparisons_agree_with_single_models(spark, root, monkeypatch):
+    from flowlab.operators import evaluation as ev
+    from pyspark.sql import functions as F
+    monkeypatch.setattr(models, "LR_GRID", dict(regParam=[0.1], elasticNetParam=[0.2], maxIter=[10]))
+    monkeypatch.setattr(models, "RF_GRID", dict(numTrees=[5], maxDepth=[2]))
+    for grid, values in (("NB_GRID", dict(smoothing=[1.0])), ("DT_GRID", dict(maxDepth=[2]))):
+        monkeypatch.setattr(models, grid, values)
+    table = lambda df: {(r["model"], r["stage"], r["metric"]): r["value"] for r in df.collect()}
+    binary, multi = (table(job(spark, root)) for job in (models.binary_classifier_comparison, models.multiclass_classifier_comparison))
+    assert len(binary) == len(multi) == 18 and all(0 <= v <= 1 for v in [*binary.values(), *multi.values()])
+    one = models.logistic_regression_detector(spark, root).where("label is not null").withColumn("run_id", F.lit(0))
+    assert abs(binary["lr", "default", "roc_area_raw"] - ev.roc_area(one, "probability", "label").first()["roc_area"]) < 1e-6
+    one = models.decision_tree_attack_types(spark, root)
+    share = one.agg(F.avg((F.col("prediction") == F.col("attack_cat_index")).cast("double"))).first()[0]
+    assert abs(multi["dt", "default", "accuracy"] - share) < 1e-9
