@@ -7,11 +7,12 @@ per feature; rows never leave the executors.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-from pyspark.ml.feature import PCA, StandardScaler, StringIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,29 +38,69 @@ def assemble_array(exprs: Sequence[Column], name: str = "features") -> tuple[Col
     return arr, complete
 
 
-def standard_scale(fit_on: DataFrame, apply_to: DataFrame, col: str, out: str) -> DataFrame:
-    """(x - mean) / sample sd per position, learned on ``fit_on``; sd 0 gives 0.
+def _merge_moments(parts: Iterable[tuple]) -> tuple[float, np.ndarray, np.ndarray]:
+    """Put (rows, mean, sum of squared deviations as a matrix) of several parts together."""
+    n, mean, spread = 0.0, 0.0, 0.0
+    for m, part_mean, part_spread in parts:
+        apart = np.asarray(part_mean) - mean if n else np.zeros(len(part_mean))
+        mean = mean + apart * (m / (n + m)) if n else np.asarray(part_mean)
+        spread = spread + np.reshape(part_spread, (len(part_mean), -1)) + np.outer(apart, apart) * (n * m / (n + m))
+        n += m
+    return n, mean, spread
 
-    ``col`` is an array<double>; MLlib's StandardScaler does the fitting.
+
+def moments(rows: DataFrame, col: str) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and sample covariance of an array column, in one pass over ``rows``.
+
+    Each task reduces its rows to one matrix and a second step merges those,
+    so at most 64 of them reach the driver.  Constant positions have a
+    variance of exactly 0; under two rows, all have.
     """
-    vec = "_vec"
-    scaler = StandardScaler(inputCol=vec, outputCol="_scaled", withMean=True, withStd=True)
-    model = scaler.fit(fit_on.select(array_to_vector(F.col(col)).alias(vec)))
-    scaled = model.transform(apply_to.withColumn(vec, array_to_vector(F.col(col))))
-    return scaled.withColumn(out, vector_to_array(F.col("_scaled"))).drop(vec, "_scaled")
-
-
-def principal_components(fit_on: DataFrame, col: str, k: int) -> np.ndarray:
-    """Unit eigenvectors (columns) of the covariance of ``col`` on ``fit_on``,
-    by eigenvalue descending, each signed so its largest-magnitude entry is
-    positive.  MLlib computes the covariance as a distributed aggregate."""
-    model = PCA(k=k, inputCol="_vec").fit(fit_on.select(array_to_vector(F.col(col)).alias("_vec")))
-    pc = model.pc.toArray().copy()
-    for j in range(pc.shape[1]):
-        i = int(np.argmax(np.abs(pc[:, j])))
-        if pc[i, j] < 0:
-            pc[:, j] = -pc[:, j]
-    return pc
+    schema = "lane int, n double, mean array<double>, spread array<double>"
+
+    def as_row(lane: int, n: float, mean: np.ndarray, spread: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"lane": [lane], "n": [n], "mean": [mean], "spread": [spread.ravel()]})
+
+    def of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def of_batches():
+            for batch in batches:
+                if len(batch):
+                    x = np.stack(batch["x"])
+                    shifted = x - x[0]
+                    centre = shifted.mean(axis=0)
+                    shifted -= centre
+                    yield float(len(x)), x[0] + centre, shifted.T @ shifted
+        n, mean, spread = _merge_moments(of_batches())
+        if n:
+            yield as_row(TaskContext.get().partitionId() % 64, n, mean, spread)
+
+    def of_lane(pdf: pd.DataFrame) -> pd.DataFrame:
+        return as_row(pdf["lane"].iloc[0], *_merge_moments(zip(pdf["n"], pdf["mean"], pdf["spread"])))
+
+    merged = rows.select(F.col(col).alias("x")).mapInPandas(of_task, schema).groupBy("lane").applyInPandas(of_lane, schema)
+    n, mean, spread = _merge_moments((r["n"], r["mean"], r["spread"]) for r in merged.orderBy("lane").collect())
+    if not n:
+        raise ValueError("no rows to learn from")
+    return mean, spread / max(n - 1, 1)
+
+
+def standardized(col: str, mean: np.ndarray, covariance: np.ndarray) -> Column:
+    """(x - mean) / sample sd per position of an array column; sd 0 gives 0."""
+    deviation = np.sqrt(np.diag(covariance))
+    return F.array(*[(F.col(col)[i] - float(m)) / float(d) if d else F.lit(0.0)
+                     for i, (m, d) in enumerate(zip(mean, deviation))])
+
+
+def principal_components(covariance: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` leading unit eigenvectors (columns) of the standardised
+    columns' covariance, by eigenvalue descending, each signed so its
+    largest-magnitude entry is positive."""
+    deviation = np.sqrt(np.diag(covariance))
+    scale = np.divide(1.0, deviation, out=np.zeros_like(deviation), where=deviation > 0)
+    sizes, vectors = np.linalg.eigh(covariance * np.outer(scale, scale))
+    leading = vectors[:, np.argsort(-sizes, kind="stable")[:k]]
+    largest = leading[np.argmax(np.abs(leading), axis=0), np.arange(leading.shape[1])]
+    return leading * np.where(largest < 0, -1.0, 1.0)
 
 
 def project(col: str, components: np.ndarray) -> Column:

@@ -3,6 +3,7 @@ indexing, assembly, scaling and principal components of flows."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -264,27 +265,29 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     return assembled_flows(flows)
 
 
-def scaled_flows(spark: SparkSession, root: str, seed: int = 25) -> DataFrame:
-    """Assembled flows with their keyed split and predictors standardised on
-    the training rows: flow_id, split, label, attack_cat, scaled."""
+def _split_flows(spark: SparkSession, root: str, seed: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Assembled flows with their keyed split, and the mean and covariance of
+    the training rows' predictors."""
     rows = assemble_features(spark, root)
     rows = rows.withColumn("split", sampling.split_column("flow_id", (0.7, 0.3), seed))
-    train = rows.where(F.col("split") == "train")
-    return feat.standard_scale(train, rows, "features", "scaled").drop("features")
+    return rows, *feat.moments(rows.where(F.col("split") == "train"), "features")
 
 
 def standard_scale_features(spark: SparkSession, root: str, seed: int = 25) -> DataFrame:
     """Predictors standardised with mean and sample sd of training flows."""
-    return scaled_flows(spark, root, seed).select("flow_id", "split", "label", "scaled")
+    rows, mean, covariance = _split_flows(spark, root, seed)
+    return rows.select("flow_id", "split", "label", feat.standardized("features", mean, covariance).alias("scaled"))
 
 
 def model_input(spark: SparkSession, root: str, k: int = 5, seed: int = 25) -> DataFrame:
     """Scaled predictors projected on the ``k`` leading principal components
-    of the training rows: flow_id, split, label, attack_cat, pc."""
-    scaled = scaled_flows(spark, root, seed)
-    comps = feat.principal_components(scaled.where(F.col("split") == "train"), "scaled", k)
+    of the training rows: flow_id, split, label, attack_cat, pc.
+
+    Scaling and components come from one pass over the training rows."""
+    rows, mean, covariance = _split_flows(spark, root, seed)
+    scaled = rows.withColumn("scaled", feat.standardized("features", mean, covariance))
     return scaled.select("flow_id", "split", "label", "attack_cat",
-                         feat.project("scaled", comps).alias("pc"))
+                         feat.project("scaled", feat.principal_components(covariance, k)).alias("pc"))
 
 
 def pca_components(spark: SparkSession, root: str, k: int = 5, seed: int = 25) -> DataFrame:

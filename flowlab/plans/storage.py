@@ -7,7 +7,7 @@ import uuid
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flowlab.operators import profiling as prof
@@ -161,15 +161,14 @@ def analysis_tables(flows: DataFrame) -> dict[str, DataFrame]:
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
-    """Overwrite one folder of headerless text per table; report each
-    folder's row count as read back."""
-    parts = []
+    """Overwrite one folder of headerless text per table; report the rows of
+    each, counted while they are written."""
+    report = []
     for name, df in tables.items():
-        path = f"{out}/{name}"
-        write_delimited(df, path)
-        parts.append(spark.read.text(path).agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(name).alias("folder"), "rows"))
-    return reduce(DataFrame.unionByName, parts)
+        written = Observation()
+        write_delimited(df.observe(written, F.count(F.lit(1)).alias("rows")), f"{out}/{name}")
+        report.append((name, written.get["rows"]))
+    return spark.createDataFrame(report, "folder string, rows long")
 
 
 def export_flow_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

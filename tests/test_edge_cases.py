@@ -79,7 +79,7 @@ def test_constant_column(spark):
     scaled = feat.min_max_scale(df.where("split = 'train'"), df, "a", "a01")
     assert [r["a01"] for r in scaled.collect()] == [0.5, 0.5, 0.5]
     arr = df.withColumn("v", F.array("a", "b"))
-    out = feat.standard_scale(arr.where("split = 'train'"), arr, "v", "s")
+    out = arr.withColumn("s", feat.standardized("v", *feat.moments(arr.where("split = 'train'"), "v")))
     assert all(r["s"][0] == 0.0 for r in out.collect())
 
 
