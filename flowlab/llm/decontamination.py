@@ -116,12 +116,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int =
     with a matched window.  An item of fewer words is searched for whole; null
     texts have no words; an item without an id matches but is not listed.
 
-    The benchmark goes to the tasks in blocks of about ``block_bytes``.  If it
-    takes more than one, the findings so far are written between blocks, so a
-    task never holds two.
+    The benchmark goes to the tasks in blocks of about ``block_bytes``, repeated
+    rows only once.  If it takes more than one, the findings so far are written
+    between blocks, so a task never holds two.
     """
     items = benchmark.select(F.col(item_column).cast("string").alias("item"),
-                             F.col(item_text_column).cast("binary").alias("text"))
+                             F.col(item_text_column).cast("binary").alias("text")).distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
     of_block = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))

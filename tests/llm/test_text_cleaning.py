@@ -114,3 +114,14 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
     assert chunks.shared_passages(frame.limit(0)).count() == 0
     twice = spark.createDataFrame([(1, passages[0]), (2, passages[0]), (2, passages[0])], "doc_id long, text string")
     assert [(r.doc_id, r.kept_id) for r in chunks.shared_passages(twice).collect()] == [(2, 1)]
+
+
+def test_repeated_benchmark_rows_are_sent_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "one two three four"), (2, "five six")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "two three")] * 500 + [(8, "nine ten")], "item_id long, text string")
+    blocks = []
+    monkeypatch.setattr(decontamination, "window_searches",
+                        lambda rows, width, build=decontamination.window_searches: build(blocks.append(rows := list(rows)) or rows, width))
+    found = {r.doc_id: r.found for r in decontamination.find_benchmark_passages(docs, items, block_bytes=100).collect()}
+    assert (found[1].spans, found[1]["items"], found[2].spans) == ([1, 3], ["7"], [])
+    assert [len(rows) for rows in blocks] == [2]
