@@ -51,13 +51,19 @@ def accumulate(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def best_of(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int,
             at_once: int = 256) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` best rows of every query: (query id, id, score) columns."""
+    """The ``k`` best rows of every query id: (query id, id, score) columns."""
     order = np.argsort(ids, kind="stable")
     rows, ids = rows[order], ids[order]
+    order = np.argsort(query_ids, kind="stable")
+    queries = queries[order]
+    query_ids, firsts = np.unique(query_ids[order], return_index=True)
+    firsts = np.append(firsts, len(queries))
     out = []
-    for start in range(0, len(queries), at_once):
-        part = query_ids[start:start + at_once]
-        scores = np.concatenate([accumulate(queries[start:start + at_once], rows[a:a + 4096])
+    for start in range(0, len(query_ids) if len(rows) else 0, at_once):
+        part, own_firsts = query_ids[start:start + at_once], firsts[start:start + at_once + 1]
+        asked = queries[own_firsts[0]:own_firsts[-1]]
+        # Of several vectors under one query id, the best counts.
+        scores = np.concatenate([np.maximum.reduceat(accumulate(asked, rows[a:a + 4096]), own_firsts[:-1] - own_firsts[0], axis=1)
                                  for a in range(0, len(rows), 4096)]).T
         for query, own in zip(part, scores):
             others = np.flatnonzero(ids != query)
@@ -77,7 +83,8 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 20, query_block: int = 2
     Both tables have ``id`` (long) and ``vector`` (array of long, see
     :func:`quantized`).  Rows with the query's own id don't count.  Ties go to
     the smaller id.  Rows without an id or vector take no part; an id that
-    occurs twice is two candidates.  Shorter vectors count as if they ended in
+    occurs twice is two candidates.  As a query it is one: with several
+    vectors under its id, a row's score is the highest that any of them gives.  Shorter vectors count as if they ended in
     zeros.  Scores are exact as long as they fit a long.
 
     Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``.  Both sides
@@ -87,6 +94,7 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 20, query_block: int = 2
     """
     usable = "id is not null and vector is not null"
     queries, rows = queries.where(usable).select("id", "vector"), rows.where(usable).select("id", "vector")
+    queries = queries.distinct()
     query_blocks, row_blocks = (max(1, -(-t.count() // size)) for t, size in ((queries, query_block), (rows, row_block)))
 
     def dealt(table: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:

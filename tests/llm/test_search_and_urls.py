@@ -38,6 +38,21 @@ def test_top_k_of_few_and_no_rows(spark):
     assert topk.top_k(frame.limit(0), frame.limit(0), 20).count() == 0
 
 
+@pytest.mark.parametrize("blocks", [(2, 7), (2048, 8192)])
+def test_repeated_query_ids_are_one_query(spark, blocks):
+    draw = random.Random(7)
+    rows = [(i, [draw.randint(-9, 9) for _ in range(4)]) for i in range(10, 60)]
+    asked = {1: [[1, 2, 3, 4]] * 3, 2: [[5, 0, -1, 2], [-4, 3, 0, 1]], 3: [[0, 1, 0, 1]]}
+    queries = [(i, v) for i, vectors in asked.items() for v in vectors]
+    kind = "id long, vector array<long>"
+    found = topk.top_k(spark.createDataFrame(queries, kind), spark.createDataFrame(rows, kind), 20, *blocks).collect()
+    expected = []
+    for query, vectors in asked.items():
+        scores = sorted((-max(sum(a * b for a, b in zip(q, v)) for q in vectors), i) for i, v in rows)
+        expected += [(query, rank, i, -s) for rank, (s, i) in enumerate(scores[:20], 1)]
+    assert sorted(map(tuple, found)) == expected
+
+
 RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"),
          Rule("allow", "example.com", "/de/news"), Rule("allow", "org", "/fr/"), Rule("block", "a.org", "")]
 URLS = ["https://x.net/", "https://x.net", "HTTP://WWW.Example.NET/en/1?a=/en/", "http://example.net/de/en/", "ftp://example.com/de/x",
