@@ -3,6 +3,8 @@
 A gear hash rolls over the bytes of a text, and a chunk ends wherever its top
 bits are zero.  Ends depend on the last bytes only, so the same passage falls
 into the same chunks wherever it stands, but for its first and last one.
+Digests cover two neighbouring chunks each: short chunks lose little at the
+ends of a passage, and pairs are long enough not to be common phrases.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from flowlab.session import materialize
 
 WINDOW = 16       # bytes that the hash reaches back
-END_BITS = 5      # a chunk end every 2**5 bytes on average, after the shortest length
+END_BITS = 4      # a chunk end every 2**4 bytes on average, after the shortest length
 SHORTEST, LONGEST = 8, 1024
 _GEAR = np.random.Generator(np.random.PCG64(1)).integers(0, 1 << 16, 256, dtype=np.uint16)
 _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
@@ -42,7 +44,7 @@ def chunk_ends(data: np.ndarray) -> list[int]:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digest, document, position in bytes and position in words of every chunk."""
+    """Digest, document, position in bytes and position in words of every pair of chunks."""
     for batch in batches:
         digests, ids, places = [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -52,6 +54,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = np.frombuffer(text, np.uint8)
             ends = chunk_ends(data)
             starts = [0, *ends[:-1]]
+            if len(ends) > 1:
+                starts, ends = starts[:-1], ends[1:]
             new_word = ~_SPACE[data]
             new_word[1:] &= _SPACE[data[:-1]]
             words = np.concatenate([[0], np.cumsum(new_word)])
@@ -70,11 +74,12 @@ def shared_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Returns one row per passage: the id, ``start`` and ``stop`` (bytes of the
     UTF-8 text), ``n_words``, and ``kept_id``, the smallest document that has
-    a part of it.  A passage is a run of whole chunks that each occur in an
+    a part of it.  A passage is a run of pairs of chunks that each occur in an
     earlier document, ``min_words`` words at least.  The first and last chunk
-    of what is really shared reach beyond it and don't count, about 15 words
+    of what is really shared reach beyond it and don't count, about 50 bytes
     together, so ``min_words`` should lie well below the length to catch: 20
-    for passages of 50 words.  Texts that repeat only within themselves, rows
+    for passages of 50 words.  Some of those are still missed, mostly where
+    words are very short.  Texts that repeat only within themselves, rows
     without an id and null or empty texts give no rows.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text")).where("id is not null")

@@ -84,7 +84,7 @@ def test_chunk_ends_follow_the_rolling_hash():
     for at, byte in enumerate(data.tolist(), 1):
         # The hash of the last 16 bytes is all that 16 bits keep of it.
         rolled = (2 * rolled + int(chunks._GEAR[byte])) % (1 << 16)
-        if rolled >> 11 == 0 and at - last >= chunks.SHORTEST or at == len(data):
+        if rolled >> 16 - chunks.END_BITS == 0 and at - last >= chunks.SHORTEST or at == len(data):
             expected.append(at)
             last = at
     assert chunks.chunk_ends(data) == expected
@@ -116,6 +116,16 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
     assert [(r.doc_id, r.kept_id) for r in chunks.shared_passages(twice).collect()] == [(2, 1)]
 
 
+def test_passages_of_just_over_fifty_words_are_found(spark):
+    draw = random.Random(9)
+    say = lambda n: " ".join("".join(draw.choices("abcdefghij", k=draw.randint(2, 9))) for _ in range(n))
+    passages = [say(51) for _ in range(1000)]
+    docs = [(i + 1000 * copy, f"{say(12)} {p} {say(12)}") for copy in (0, 1) for i, p in enumerate(passages)]
+    found = chunks.shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.kept_id) for r in found} <= {(1000 + i, i) for i in range(1000)}
+    assert len({r.doc_id for r in found}) >= 998
+
+
 def test_repeated_benchmark_rows_are_sent_once(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "one two three four"), (2, "five six")], "doc_id long, text string")
     items = spark.createDataFrame([(7, "two three")] * 500 + [(8, "nine ten")], "item_id long, text string")
