@@ -31,14 +31,18 @@ MAX_LABELLED = 20_000    # labelled texts that the classifier is fitted on, at m
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou"}
 # Costs, as negative logarithms, of what a writer may do to a word.
-DISGUISE, KEEP_SIGN, REPEAT, SPREAD = 0.5, 6.0, 0.1, 0.1
+DISGUISE, KEEP_SIGN, REPEAT, DOUBLE, SPREAD = 0.5, 6.0, 0.1, 1.0, 0.1
 
 _SYMBOL_OF_BYTE = np.zeros(256, np.int32)
 _SYMBOL_OF_BYTE[97:123] = _SYMBOL_OF_BYTE[65:91] = np.arange(1, 27)
 _SYMBOL_OF_BYTE[0xC0:] = 27
 _EDGE = ".,;:?!\"'()[]{}<>-_*"
-_REPEATED = re.compile(r"(\w)\1\1")
-_SPREAD_WORD = re.compile(r"(?<!\w)[^\W_](?:[ .*_-]{1,2}[^\W_]){2,}(?!\w)")
+_PLAIN_EDGE = "".join(sign for sign in _EDGE if sign not in LOOKALIKES)
+_REPEATED = re.compile(r"(\w)\1")
+_UNCLEAR = re.compile(r"[\W\d_]+|(\w)\1+")
+# Single letters, digits and lookalike signs with any gaps between them.  Each
+# character fits one branch only, so that long runs take linear time.
+_SPREAD_WORD = re.compile(r"(?<![^\W_])(?:[^\W_](?![^\W_])|[@$!|+*])(?:[^\W_](?![^\W_])|[\s._@$!|+*-]){4,}+")
 
 
 def _symbols(text: bytes) -> np.ndarray:
@@ -93,9 +97,10 @@ class ToxicityModel:
 
     def __post_init__(self):
         self._restore = lru_cache(maxsize=100_000)(self.decode)
+        self._cost = memoryview(self.costs)  # single entries are read much faster than from the array
 
     def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k != "_restore"}
+        return {k: v for k, v in self.__dict__.items() if k not in ("_restore", "_cost")}
 
     def __setstate__(self, state):
         self.__dict__.update(state)
@@ -103,29 +108,36 @@ class ToxicityModel:
 
     def decode(self, noisy: str) -> str:
         """The likeliest plain reading of a lower-case string."""
-        keep = SYMBOLS ** (ORDER - 2)
+        keep, costs = SYMBOLS ** (ORDER - 2), self._cost
         paths = {0: (0.0, None)}  # by the last symbols: cost, and the letters as a linked list
         for at, sign in enumerate(noisy):
+            again = sign.isalnum() and noisy[at - 1:at] == sign
             if sign.isalpha():
-                ways = [(sign, ord(sign) - 96 if "a" <= sign <= "z" else 27, 0.0)]
-                if noisy[at - 1:at] == sign and (noisy[at - 2:at - 1] == sign or noisy[at + 1:at + 2] == sign):
-                    ways.append(("", None, REPEAT))
+                symbol = ord(sign) - 96 if "a" <= sign <= "z" else 27
+                if not again and len(paths) == 1:  # nothing to choose
+                    (last, (cost, path)), = paths.items()
+                    paths = {last % keep * SYMBOLS + symbol: (cost + costs[last * SYMBOLS + symbol], (path, sign))}
+                    continue
+                ways = [(sign, symbol, 0.0)]
             else:
                 ways = [(" ", 0, KEEP_SIGN if sign in LOOKALIKES else 0.0)]
                 ways += [(letter, ord(letter) - 96, DISGUISE) for letter in LOOKALIKES.get(sign, "")]
                 if not sign.isalnum():
                     ways.append(("", None, SPREAD))
+            if again:
+                longer = noisy[at - 2:at - 1] == sign or noisy[at + 1:at + 2] == sign
+                ways.append(("", None, REPEAT if longer else DOUBLE))
             ahead: dict = {}
             for last, (cost, path) in paths.items():
                 for letter, symbol, price in ways:
                     now, total = last, cost + price
                     if symbol is not None:
-                        total += float(self.costs[last * SYMBOLS + symbol])
+                        total += costs[last * SYMBOLS + symbol]
                         now = last % keep * SYMBOLS + symbol
                     if now not in ahead or total < ahead[now][0]:
                         ahead[now] = (total, (path, letter) if letter else path)
             paths = ahead
-        _, path = min(((cost + float(self.costs[last * SYMBOLS]), path) for last, (cost, path) in paths.items()),
+        _, path = min(((cost + costs[last * SYMBOLS], path) for last, (cost, path) in paths.items()),
                       key=lambda end: end[0])
         letters = []
         while path:
@@ -133,21 +145,37 @@ class ToxicityModel:
             letters.append(letter)
         return "".join(reversed(letters))
 
+    def restored(self, noisy: str) -> str:
+        """:meth:`decode`, with results kept by the unclear part of the string.
+
+        Letters further off than an n-gram reaches add the same to every path.
+        """
+        unclear = [found.span() for found in _UNCLEAR.finditer(noisy)] or [(0, len(noisy))]
+        before, after = noisy[:max(0, unclear[0][0] - ORDER + 1)], noisy[unclear[-1][1] + ORDER - 1:]
+        if not (before + after).isalpha():
+            return self._restore(noisy)
+        return before + self._restore(noisy[len(before):len(noisy) - len(after)]) + after
+
     def restored_words(self, text: str | None) -> set[str]:
         """Distinct words of the text, disguised ones in plain letters.
 
-        Plain words have one reading, so only the others are decoded.
+        Plain words have one reading, so only the others are decoded.  Where
+        a sign at the edge or a doubled letter may be meant as it stands, the
+        word as written counts too.
         """
         text = (text or "").lower()
         words = set()
         for token in set(text.split()):
             core = token.strip(_EDGE)
-            if core.isalpha() and not _REPEATED.search(core):
+            if core.isalpha():
                 words.add(core)
-            else:
-                words.update(self._restore(token.strip(".,;:?\"'()")).split())
+                if token.strip(_PLAIN_EDGE) == core and not _REPEATED.search(core):
+                    continue
+            words.update(self.restored(token.strip(".,;:?\"'()")).split())
         for spread in _SPREAD_WORD.finditer(text):
-            words.update(self._restore(spread.group()).split())
+            signs = "".join(spread.group().split())
+            if sum(sign.isalnum() or sign in LOOKALIKES for sign in signs) > 2 and any(map(str.isalnum, signs)):
+                words.update(self._restore(" ".join(spread.group().split())).split())
         return words
 
     def score(self, text: str | None) -> float:

@@ -94,6 +94,19 @@ def test_disguised_words_are_restored(model, noisy, plain):
     assert model.score(f"the an or {noisy} anti") >= 0.3
 
 
+@pytest.mark.parametrize("noisy, plain", [
+    ("!diot", "idiot"), ("*diot!", "idiot"), ("! d i o t", "idiot"), ("$ c u m", "scum"), ("i d ! o t", "idiot"),
+    ("m   o   r   o   n", "moron"), ("m\no\nr\no\nn", "moron"), ("idioot", "idiot"), ("scuum", "scum")])
+def test_signs_gaps_and_doubled_letters_reach_the_decoder(model, noisy, plain):
+    # Made-up disguises of the insults that the model has learned.
+    assert plain in model.restored_words(f"the an or {noisy} anti")
+    assert model.score(f"the an or {noisy} anti") >= 0.3
+
+
+def test_words_as_written_count_too(model):
+    assert {"trees", "idiot"} <= model.restored_words("Trees! idiot!! (idiot)")
+
+
 def test_odd_texts_have_scores(spark, model):
     texts = [None, "", " ", "1" * 30_000, "a " * 30_000, "ßüé", "idiot " * 50_000]
     rows = toxicity.score_toxicity(spark.createDataFrame([(t, "old") for t in texts], "text string, toxicity string"), model).collect()
