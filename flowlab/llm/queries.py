@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlab.llm import chat, chunks, decontamination, lines, mixing, simhash, token_counts, topk, toxicity, urls
+from flowlab.llm import (chat, chunks, decontamination, lines, mixing, prefix_trie, simhash, token_counts, topk,
+                         toxicity, urls)
 from flowlab.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -117,3 +118,12 @@ def chat_digests(turns: DataFrame) -> DataFrame:
                         digest(F.array_join(lines_of, "")).alias("turns_sha256"),
                         F.length("learned").cast("long").alias("loss_chars"), digest(F.col("learned")).alias("loss_sha256"),
                         F.length("formatted").cast("long").alias("formatted_chars"), "in_order")
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every beginning that conversations have, what it leads to and which end with it."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    digests = prefix_trie.list_digests(ends, "node", "conv").withColumnRenamed("key", "node")
+    return nodes.join(digests, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
