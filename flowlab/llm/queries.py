@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlab.llm import (chat, chunks, decontamination, lines, mixing, prefix_trie, simhash, token_counts, topk,
-                         toxicity, urls)
+from flowlab.llm import (chat, chunks, decontamination, language_model, lines, mixing, prefix_trie, repeats, simhash,
+                         token_counts, topk, toxicity, urls)
 from flowlab.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -68,9 +68,9 @@ def nearest_vectors(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
-def held_out(id_column: Column) -> Column:
-    """Whether a document is kept from learning: one in four, by its id."""
-    return F.coalesce(F.crc32(id_column.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+def held_out(id_column: Column, parts: int = 4, part: int = 2) -> Column:
+    """Whether a document is kept from learning: one in ``parts``, by its id."""
+    return F.coalesce(F.crc32(id_column.cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> toxicity.ToxicityModel:
@@ -86,6 +86,16 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable every document is to a language model learned from nine in ten of them."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    kept_out = held_out(F.col("doc_id"), 10, 0)
+    model = language_model.fit_language_model(docs.where(~kept_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", kept_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of documents that an earlier document has too."""
     return chunks.shared_passages(read_table(spark, root, "documents", ["doc_id", "text"]))
@@ -127,3 +137,18 @@ def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     return nodes.join(digests, "node", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document, the most repetitive one, and the text without repeated cycles."""
+    found = repeats.periodic_runs(docs).withColumn("collapsed", repeats.collapse(F.col("text"), F.col("runs")))
+    # Exact comparison of length / period; the earlier run wins a tie.
+    better = lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+    best = F.aggregate("runs", F.lit(None).cast(found.schema["runs"].dataType.elementType), better)
+    lines_of = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        digest(F.array_join(lines_of, "")).alias("runs_sha256"), digest(F.col("collapsed")).alias("collapsed_sha256"))
