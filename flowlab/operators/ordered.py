@@ -36,3 +36,28 @@ def exclusive_prefix_sums(df: DataFrame, group: Sequence[str], order: str,
     out = ranged.join(offsets, ["_part", *group])
     out = out.withColumns({f"{prefix}{v}": F.col(f"_local_{v}") + F.col(f"_off_{v}") for v in values})
     return out.drop("_part", *[f"_local_{v}" for v in values], *[f"_off_{v}" for v in values])
+
+
+def value_at_rank(df: DataFrame, value: str, rank: int, bins: int = 1024) -> float | None:
+    """The exact ``rank``-th smallest number (from 1) of a column, without sorting it.
+
+    Counts values in ``bins`` equal steps between two bounds, then looks closer
+    at the step with the rank, until that step holds one distinct value.  Nulls
+    don't count; None if there are fewer values.  NaN counts as the greatest.
+    """
+    x = F.col(value).cast("double")
+    low, high, n = df.agg(F.min(x), F.max(x), F.count(x)).first()
+    if not 1 <= rank <= n:
+        return None
+    before = 0
+    while low < high:
+        width = high / bins - low / bins
+        step = F.least(F.floor((x - low) / width), F.lit(bins - 1)) if width else F.when(x > low, 1).otherwise(0)
+        steps = (df.where(x.between(low, high)).groupBy(step.alias("step"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("low"), F.max(x).alias("high")).orderBy("step").collect())
+        for found in steps:
+            if before + found["n"] >= rank:
+                break
+            before += found["n"]
+        low, high = found["low"], found["high"]
+    return low

@@ -22,6 +22,7 @@ from flowlab.operators import classifiers as clf
 from flowlab.operators import evaluation as ev
 from flowlab.operators.sampling import fold_column
 from flowlab.plans.analysis import model_input
+from flowlab.session import fresh_path
 
 SEED = 25
 FOLDS = 3
@@ -111,9 +112,17 @@ def naive_bayes_detector_run(spark: SparkSession, root: str) -> DetectorRun:
     return DetectorRun(pred, tuned.metrics[0], hard)
 
 
-def naive_bayes_detector(spark: SparkSession, root: str) -> DataFrame:
-    """Gaussian naive Bayes labelling held-out flows."""
-    return naive_bayes_detector_run(spark, root).predictions
+def naive_bayes_detector(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Gaussian naive Bayes labelling held-out flows.
+
+    ``out`` receives the ROC areas of the cross-validated scores and of the hard
+    predictions for the test flows.
+    """
+    run = naive_bayes_detector_run(spark, root)
+    areas = [("cross_validation", float(run.cv_roc_area)), ("hard_test_predictions", run.test_roc_area_hard)]
+    (spark.createDataFrame(areas, "measured_on string, roc_area double").coalesce(1)
+          .write.parquet(out or fresh_path(spark, "naive_bayes_roc_areas")))
+    return run.predictions
 
 
 def _fit_multiclass(spark, root, estimator) -> DataFrame:

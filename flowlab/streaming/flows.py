@@ -153,3 +153,40 @@ def run_line_ingest(stream: DataFrame, out: str, checkpoint: str,
     q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start())
     q.awaitTermination()
+
+
+def attack_incident_stream(stream: DataFrame, gap: int = 1800, lateness: str = "7 hours") -> DataFrame:
+    """Attack incidents of each source, each once, when nothing can join it any more.
+
+    An incident goes on as long as its source starts another attack at most
+    ``gap`` seconds after the last.  Flows up to ``lateness`` behind the latest
+    start time seen still count, and may extend an incident or join two.  State
+    is kept only for incidents that are still open: the destinations and attack
+    types of each, and the ids of its flows, so that repeated deliveries count
+    once.
+    """
+    # All flows move time on, attacks or not.  A condition on the label alone would be
+    # applied before the watermark sees the flows.
+    attacks = (_event_time(stream).withWatermark("event_time", lateness)
+               .where(F.when(F.col("event_time").isNotNull(), F.col("label") == 1))
+               .select("flow_id", "event_time", "srcip", "dstip", "stime", clean_attack_category("attack_cat").alias("kind"),
+                       *[F.coalesce(F.col(c).cast("long"), F.lit(0)).alias(c) for c in ("sbytes", "dbytes")])
+               .dropDuplicates(["flow_id", "event_time"]))
+    # Start times are whole seconds, so half a second more makes a pause of exactly ``gap`` join.
+    session = F.session_window("event_time", f"{gap * 1000 + 500} milliseconds")
+    return (attacks.groupBy(session, "srcip").agg(
+        F.min("stime").alias("first_stime"), F.max("stime").alias("last_stime"), F.count(F.lit(1)).alias("flows"),
+        F.size(F.collect_set("dstip")).cast("long").alias("destinations"),
+        F.size(F.collect_set(F.when(F.col("kind") != "None", F.col("kind")))).cast("long").alias("attack_types"),
+        F.sum(F.col("sbytes") + F.col("dbytes")).alias("total_bytes")).drop("session_window"))
+
+
+def last_record(flows: DataFrame, after: int = 8 * 3600) -> DataFrame:
+    """The record that ends a feed: a start time ``after`` seconds past all others.
+
+    It has no source and no label.  Put behind the last flows, it moves time on,
+    so that a stream gives out what it still held open.
+    """
+    ends = {"flow_id": F.max("flow_id") + 1, "stime": F.max("stime") + after}
+    found = flows.agg(*[v.alias(c) for c, v in ends.items()])
+    return found.select(*[F.col(c) if c in ends else F.lit(None).cast(flows.schema[c].dataType).alias(c) for c in flows.columns])
