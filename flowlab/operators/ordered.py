@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 def exclusive_prefix_sums(df: DataFrame, group: Sequence[str], order: str,
                           values: Sequence[str], partitions: int | None = None,
-                          prefix: str = "before_") -> DataFrame:
+                          prefix: str = "before_", total_prefix: str | None = None) -> DataFrame:
     """Add ``before_<v>`` = sum of ``v`` over rows of the same group with a
-    smaller ``order`` value.  (group, order) must be unique, as after an
-    aggregation by them."""
+    smaller ``order`` value, and, with ``total_prefix``, the sum over the whole
+    group.  (group, order) must be unique, as after an aggregation by them."""
     from flowlab.session import materialize
     group = list(group)
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
@@ -31,13 +31,30 @@ def exclusive_prefix_sums(df: DataFrame, group: Sequence[str], order: str,
     ranged = ranged.withColumns({f"_local_{v}": F.coalesce(F.sum(v).over(local), F.lit(0)) for v in values})
     totals = ranged.groupBy("_part", *group).agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", *group, *[
+    whole = [F.sum(f"_tot_{v}").over(Window.partitionBy(*group)).alias(f"{total_prefix}{v}") for v in values if total_prefix]
+    offsets = totals.select("_part", *group, *whole, *[
         F.coalesce(F.sum(f"_tot_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}") for v in values])
     out = ranged.join(offsets, ["_part", *group])
     out = out.withColumns({f"{prefix}{v}": F.col(f"_local_{v}") + F.col(f"_off_{v}") for v in values})
     return out.drop("_part", *[f"_local_{v}" for v in values], *[f"_off_{v}" for v in values])
 
 
+def greatest_before(df: DataFrame, order: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = greatest ``value`` among rows with a smaller ``order`` value.
+
+    Each range partition finds its own running maximum; the maxima of those
+    before it come from a table of one row per partition.
+    """
+    from flowlab.session import materialize
+    dealt = df.repartitionByRange(partitions, order) if partitions else df.repartitionByRange(order)
+    ranged = materialize(dealt.withColumn("_part", F.spark_partition_id()))
+    local = Window.partitionBy("_part").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_part").agg(F.max(value).alias("_most")).select("_part", F.max("_most").over(earlier).alias("_before"))
+    return (ranged.withColumn("_own", F.max(value).over(local)).join(F.broadcast(parts), "_part")
+            .withColumn(name, F.greatest("_own", "_before")).drop("_part", "_own", "_before"))
+
+
 def value_at_rank(df: DataFrame, value: str, rank: int, bins: int = 1024) -> float | None:
     """The exact ``rank``-th smallest number (from 1) of a column, without sorting it.
 

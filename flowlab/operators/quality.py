@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlab.functions.cleaning import clean_attack_category
+from flowlab.operators.ordered import greatest_before
 
 
 def dedupe(df: DataFrame, key: str = "flow_id", copies_identical: bool = True) -> DataFrame:
@@ -51,33 +52,14 @@ def valid_flows(df: DataFrame, key: str = "flow_id") -> DataFrame:
     return df.where(ok)
 
 
-def late_arrivals(df: DataFrame, key: str = "flow_id", time: str = "stime",
-                  allowed: int = 600, block_width: int = 1 << 20) -> DataFrame:
+def late_arrivals(df: DataFrame, key: str = "flow_id", time: str = "stime", allowed: int = 600,
+                  partitions: int | None = None) -> DataFrame:
     """Rows whose ``time`` lies more than ``allowed`` before the greatest
-    ``time`` among rows with a smaller ``key``.
-
-    The running maximum is computed without a single global window: keys are
-    cut into fixed-width blocks, each block gets an in-block running maximum
-    (a window partitioned by block, so each task holds at most one block),
-    and the maxima of all earlier blocks come from a small per-block table.
-    A range frame on the key excludes copies of the row itself.  A block
-    holds at most ``block_width`` keys, and the per-block table has one row
-    per block, about a millionth of the rows.
-    """
-    rows = df.select(key, time).withColumn("_block", F.expr(f"`{key}` div {int(block_width)}"))
-    w = (Window.partitionBy("_block").orderBy(F.col(key))
-         .rangeBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("_in_block", F.max(time).over(w))
-    blocks = rows.groupBy("_block").agg(F.max(time).alias("_block_max"))
-    wb = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    prior = blocks.select("_block", F.max("_block_max").over(wb).alias("_prior"))
-    seen = F.greatest(F.col("_in_block"), F.col("_prior"))
-    out = (rows.join(prior, "_block")
-               .withColumn("seen_max", seen)
-               .where(F.col(time) < F.col("seen_max") - F.lit(allowed))
-               .select(key, time, "seen_max",
-                       (F.col("seen_max") - F.col(time)).alias("lateness_seconds")))
-    return out.dropDuplicates([key])
+    ``time`` among rows with a smaller ``key``."""
+    rows = greatest_before(df.select(key, time), key, time, "seen_max", partitions)
+    late = rows.where(F.col(time) < F.col("seen_max") - F.lit(allowed))
+    return (late.select(key, time, "seen_max", (F.col("seen_max") - F.col(time)).alias("lateness_seconds"))
+                .dropDuplicates([key]))
 
 
 def incidents(df: DataFrame, source: str = "srcip", time: str = "stime", gap: int = 1800) -> DataFrame:

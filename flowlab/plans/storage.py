@@ -160,22 +160,26 @@ def analysis_tables(flows: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
-def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
-    """Overwrite one folder of headerless text per table; report each
-    folder's row count as read back."""
-    parts = []
+def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str,
+                  known: dict[str, int] | None = None) -> DataFrame:
+    """Overwrite one folder of headerless text per table; report their rows.
+
+    Give the rows of large tables in ``known``; the others' text is read back
+    and counted.
+    """
+    rows = []
     for name, df in tables.items():
-        path = f"{out}/{name}"
-        write_delimited(df, path)
-        parts.append(spark.read.text(path).agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(name).alias("folder"), "rows"))
-    return reduce(DataFrame.unionByName, parts)
+        write_delimited(df, f"{out}/{name}")
+        rows.append((name, known[name] if known and name in known else spark.read.text(f"{out}/{name}").count()))
+    return spark.createDataFrame(rows, "folder string, rows bigint")
 
 
 def export_flow_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Export the cleaned flows, the feature tables and the distributions."""
-    out = out or fresh_path(spark, "exported")
-    return export_tables(spark, analysis_tables(read_flows(spark, root)), out)
+    flows = read_flows(spark, root)
+    # These have one row per flow, and Parquet knows the number of flows.
+    known = dict.fromkeys(["clean_data", *FEATURE_TABLES], flows.count())
+    return export_tables(spark, analysis_tables(flows), out or fresh_path(spark, "exported"), known)
 
 
 EXPORT_FLOW_TABLES_SQL = f"""

@@ -123,32 +123,43 @@ def line_stream(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_line_ingest(stream: DataFrame, out: str, checkpoint: str,
-                    finish: Callable[[DataFrame], DataFrame] = lambda flows: flows) -> None:
+                    finish: Callable[[DataFrame], DataFrame] = lambda flows: flows, buckets: int = 256) -> None:
     """Parse arriving capture lines into typed flows and quarantine short lines.
 
     However late a line comes, it is kept, and a repeated delivery is dropped:
-    each micro-batch leaves out the line_ids that are stored already.  Only
-    rows of the capture files in the micro-batch are looked up for that.  Each
-    micro-batch writes both sinks into its own folder, overwritten if the
-    batch is replayed.  ``finish`` turns the typed flows into what is stored
-    of them; it must keep line_id and file_name.
+    each micro-batch leaves out the line_ids that are stored already.  Both
+    sinks, ``flows`` and ``quarantine``, are dealt into buckets by capture file,
+    and only the buckets of the files in the micro-batch are read for that.
+    Within a bucket, each micro-batch has its own folder, overwritten if the
+    batch is replayed.  ``finish`` turns the typed flows into what is stored of
+    them; it must keep line_id and file_name.
     """
     spark = stream.sparkSession
     keys = ["line_id", "file_name", "line_no"]
+    bucket = F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int").alias("bucket")
+
+    def known(sink: str, used: list[int], batch_id: int) -> DataFrame:
+        folders = [f"{out}/{sink}/bucket={b}" for b in used]
+        folders = [f for f in folders if _exists(spark, f)]
+        stored = spark.read.schema("line_id long, bucket int, batch long").option("basePath", f"{out}/{sink}")
+        rows = stored.parquet(*folders) if folders else spark.createDataFrame([], "line_id long, batch long")
+        return rows.where(F.col("batch") < batch_id).select("line_id")
+
+    def store(rows: DataFrame, sink: str, batch_id: int) -> None:
+        (rows.withColumn("bucket", bucket).withColumn("batch", F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket", "batch").parquet(f"{out}/{sink}"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        used = [r["bucket"] for r in batch.select(bucket).distinct().collect()]
         new = batch.dropDuplicates(["line_id"])
-        files = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
         for sink in ("flows", "quarantine"):
-            if _exists(spark, f"{out}/{sink}"):
-                stored = spark.read.parquet(f"{out}/{sink}").where(
-                    (F.col("batch") < batch_id) & F.col("file_name").isin(files))
-                new = new.join(stored.select("line_id"), "line_id", "left_anti")
-        new = new.persist()
+            new = new.join(known(sink, used, batch_id), "line_id", "left_anti")
         flows, bad = parse_flow_lines(new, keys)
-        finish(flows).write.mode("overwrite").parquet(f"{out}/flows/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
-        new.unpersist()
+        store(finish(flows), "flows", batch_id)
+        store(bad, "quarantine", batch_id)
+        batch.unpersist()
 
     q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start())

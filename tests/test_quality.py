@@ -88,14 +88,14 @@ def test_undersample_errors(spark):
         sampling.undersample(more_ones, 25)
 
 
-def test_late_arrivals_do_not_depend_on_block_width(spark):
+def test_late_arrivals_do_not_depend_on_partitions(spark):
     from flowlab.operators.quality import late_arrivals
     rows = [(i, 1000 + i * 10) for i in range(1, 3000)] + [(3000, 500), (3001, 40000), (3002, 39000),
                                                            (3002, 39000)]
     df = spark.createDataFrame(rows, "flow_id long, stime long")
     expected = [(3000, 500, 30990, 30490), (3002, 39000, 40000, 1000)]
-    for width in (1, 7, 1 << 20):
-        assert sorted(tuple(r) for r in late_arrivals(df, block_width=width).collect()) == expected
+    for parts in (1, 7, 200):
+        assert sorted(tuple(r) for r in late_arrivals(df, partitions=parts).collect()) == expected
 
 
 def test_incidents_end_after_a_pause(spark):

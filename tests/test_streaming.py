@@ -96,3 +96,49 @@ def test_detector_scores_arriving_lines_once(spark, root):
     assert all(0 <= r["probability"] <= 1 and r["prediction"] == (r["probability"] > 0.5) for r in rows)
     right = [[r["prediction"] == label for r in rows if r["label"] == label] for label in (0, 1)]
     assert sum(sum(r) / len(r) for r in right) / 2 >= 0.85
+
+
+def _attacks(*rows):
+    """Attack flows made up for the test, from (id, start time)."""
+    flows = [list(_row(i, t, "DoS")) for i, t in rows]
+    label = 1 + [n for n, _ in FLOW_FIELDS].index("label")
+    for f in flows:
+        f[label] = 1
+    return [tuple(f) for f in flows]
+
+
+def test_incidents_are_reported_once_across_restarts(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    source, sink, ckpt = (os.path.join(base, x) for x in ("src", "sink", "ckpt"))
+    os.makedirs(source)
+    hour, t0 = 3600, 1_772_409_600
+    # A pause of exactly half an hour joins; a late flow joins two incidents; repeats count once.
+    deliveries = [_attacks((1, t0), (2, t0 + 1800), (3, t0 + 3601), (4, t0 + 3 * hour), (5, t0 + 4 * hour)),
+                  _attacks((6, t0 + 3 * hour + 1800), (4, t0 + 3 * hour), (7, t0 + 30 * hour)),
+                  [_row(8, t0 + 60 * hour)]]
+    for i, rows in enumerate(deliveries):
+        _drop_file(spark, source, rows, i)
+        stream = st.attack_incident_stream(st.flow_stream(spark, os.path.join(source, "*", "*.parquet")))
+        st.run_append(stream, sink, ckpt, 2)
+    got = sorted((r["first_stime"] - t0, r["last_stime"] - t0, r["flows"]) for r in spark.read.parquet(sink).collect())
+    assert got == [(0, 1800, 2), (3601, 3601, 1), (3 * hour, 4 * hour, 3), (30 * hour, 30 * hour, 1)]
+
+
+def test_last_record_closes_what_is_open(spark):
+    flows = spark.createDataFrame(_attacks((1, 100), (5, 50)), flow_schema(with_id="flow_id"))
+    last = st.last_record(flows).first()
+    assert (last["flow_id"], last["stime"], last["srcip"], last["label"]) == (6, 100 + 8 * 3600, None, None)
+
+
+def test_dedup_and_window_streams_go_on_after_a_restart(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    source = os.path.join(base, "src")
+    os.makedirs(source)
+    glob, t0 = os.path.join(source, "*", "*.parquet"), 1_772_409_600
+    for i, rows in enumerate([[_row(1, t0), _row(2, t0 + 10)], [_row(1, t0), _row(3, t0 + 20)]]):
+        _drop_file(spark, source, rows, i)
+        st.run_append(st.dedup_flow_stream(st.flow_stream(spark, glob)), f"{base}/once", f"{base}/ckpt1", 2)
+        st.run_upsert(st.attack_window_counts(st.flow_stream(spark, glob)), f"{base}/counts", f"{base}/ckpt2",
+                      ["window_start", "attack_cat"], 2)
+    assert sorted(r["flow_id"] for r in spark.read.parquet(f"{base}/once").collect()) == [1, 2, 3]
+    assert [r["flows"] for r in st.read_upserted(spark, f"{base}/counts").collect()] == [4]
