@@ -187,14 +187,15 @@ class ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 label_column: str = "toxic", max_labelled: int = MAX_LABELLED) -> ToxicityModel:
+                 label_column: str = "toxic", max_labelled: int = MAX_LABELLED, min_texts: int = 3) -> ToxicityModel:
     """Learn the character model from all ``docs`` and the weights from ``labels``.
 
     ``labels`` marks ids with 1 or 0; of ids marked both ways, 1 counts, and
     null marks or ids are ignored.  The classifier is a logistic regression
     with few non-zero weights, fitted on at most ``max_labelled`` labelled
-    texts, those whose ids have the smallest hashes.  With labels of one kind
-    only, all texts get the same score.
+    texts, those whose ids have the smallest hashes.  It considers all words and
+    word beginnings that at least ``min_texts`` of these texts have.  With labels
+    of one kind only, or no such word, all texts get the same score.
     """
     # Imported here because tasks load this module too and have no use for them.
     from pyspark.ml.classification import LogisticRegression
@@ -222,13 +223,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     if len(kinds) < 2:
         model.intercept = 20.0 if kinds.get(1.0) else -20.0
         return model
-    least = 3 if min(kinds.values()) >= 10 else 1
-    counter = CountVectorizer(inputCol="features", outputCol="vector", binary=True, minDF=least, vocabSize=1 << 16).fit(rows)
+    common = rows.select(F.explode("features").alias("f")).groupBy("f").count().where(F.col("count") >= min_texts)
+    if common.isEmpty():
+        model.intercept = math.log(kinds[1.0] / kinds[0.0])
+        return model
+    # The labelled texts bound the number of features, so nothing else has to.
+    counter = CountVectorizer(inputCol="features", outputCol="vector", binary=True, minDF=min_texts, vocabSize=2**31 - 1).fit(rows)
+    vocabulary = counter.vocabulary
     # Equal penalties for all words: one that marks many texts is preferred to many that mark a few.
+    # Few rows take part in very many steps, so few tasks are faster than many.
     fitted = LogisticRegression(featuresCol="vector", elasticNetParam=1.0, regParam=0.0005, standardization=False,
-                                maxIter=100).fit(
-        counter.transform(rows).select("label", "vector").coalesce(docs.sparkSession.sparkContext.defaultParallelism))
-    weights = {counter.vocabulary[i]: float(w) for i, w in enumerate(fitted.coefficients.toArray()) if w}
+                                maxIter=1000, tol=1e-4).fit(counter.transform(rows).select("label", "vector").coalesce(2))
+    coefficients = fitted.coefficients.toArray()
+    weights = {vocabulary[i]: float(coefficients[i]) for i in np.flatnonzero(coefficients)}
     model.words = {k[1:]: w for k, w in weights.items() if k[0] == "="}
     model.stems = {k: w for k, w in weights.items() if k[0] != "="}
     model.intercept = float(fitted.intercept)

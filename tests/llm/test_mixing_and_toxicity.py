@@ -1,6 +1,7 @@
 """Budgets of the source tree, toxicity on held-out texts, and the pipeline."""
 
 import json
+import itertools
 import random
 
 import pytest
@@ -121,6 +122,38 @@ def test_labels_of_one_kind_and_no_labels(spark):
     assert toxicity.score_toxicity(docs.limit(0), fitted).count() == 0
 
 
+def test_rare_words_count_among_very_many_features(spark):
+    # Made up: 70,000 words that all texts have, and an insult in a few of them.
+    letters = "bcdfghjklmnpqrstvwxz"
+    common = " ".join("".join(w) for w in itertools.islice(itertools.product(letters, repeat=4), 70_000))
+    rows = [(i, common + (" idiot" if i < 4 else " friend"), int(i < 4)) for i in range(12)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    fitted = toxicity.fit_toxicity(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    assert fitted.score("idiot") > 0.5 > fitted.score("friend")
+
+
+def test_no_word_in_enough_texts(spark):
+    docs = spark.createDataFrame([(1, "abc"), (2, "def"), (3, "ghi")], "doc_id long, text string")
+    fitted = toxicity.fit_toxicity(docs, spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int"))
+    assert fitted.score("abc") == fitted.score("xyz") == pytest.approx(1 / 3)
+
+
+def test_decoder_finds_the_cheapest_of_all_readings(model):
+    for noisy in ("1d10t", "m0r0n", "$c4m", "b3st", "t1l7", "0h", "a5k"):
+        ways = [[(c, 0.0)] if c.isalpha() else
+                [(" ", toxicity.KEEP_SIGN)] + [(x, toxicity.DISGUISE) for x in toxicity.LOOKALIKES[c]]
+                + ([] if c.isalnum() else [("", toxicity.SPREAD)]) for c in noisy]
+
+        def cost(reading):
+            codes, total = [0] * toxicity.ORDER, sum(price for _, price in reading)
+            for letter in "".join(letter for letter, _ in reading) + " ":
+                codes = [*codes[1:], 0 if letter == " " else ord(letter) - 96]
+                total += model.costs[sum(c * toxicity.SYMBOLS ** i for i, c in enumerate(reversed(codes)))]
+            return total
+        best = min(itertools.product(*ways), key=cost)
+        assert model.decode(noisy) == "".join(letter for letter, _ in best)
+
+
 def test_pipeline_on_a_small_corpus(spark, root):
     import corpus_pipeline
     docs = spark.read.parquet(f"{root}/documents.parquet")
