@@ -69,50 +69,55 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shared_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    min_words: int = 20) -> DataFrame:
+                    min_words: int = 12) -> DataFrame:
     """Passages that a document shares with one of a smaller id.
 
     Returns one row per passage: the id, ``start`` and ``stop`` (bytes of the
-    UTF-8 text), ``n_words``, and ``kept_id``, the smallest document that has
-    a part of it.  A passage is a run of pairs of chunks that each occur in an
-    earlier document, ``min_words`` words at least.  The first and last chunk
-    of what is really shared reach beyond it and don't count, about 50 bytes
-    together, so ``min_words`` should lie well below the length to catch: 20
-    for passages of 50 words.  Some of those are still missed, mostly where
-    words are very short.  Texts that repeat only within themselves, rows
-    without an id and null or empty texts give no rows.
+    UTF-8 text), ``n_words``, and ``kept_id``, a smaller id whose text has the
+    very same passage.  It is made of pairs of chunks that overlap and whose
+    first holder is that document, and has ``min_words`` words at least.  The
+    first and last chunk of what is really shared reach beyond it and don't
+    count, about 50 bytes together; nor do pairs that a still earlier document
+    has.  So ``min_words`` should lie well below the length to catch: 12 finds 97
+    in 100 passages of 51 words.  A longer passage may come in several parts, with
+    different ``kept_id``.  Rows with the same id don't count as
+    repeats of each other.  Texts that repeat only within themselves, rows without
+    an id and null or empty texts give no rows.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text")).where("id is not null")
     kind = texts.schema["id"].dataType.simpleString()
     chunks = texts.mapInArrow(_chunks, f"digest long, id {kind}, start long, stop long, first_word long, end_word long")
     # Sums by digest leave one row a chunk and task; most chunks occur once and go here.
     # Written first, so that adaptive execution can split the join at a chunk that very many share.
-    kept = materialize(chunks.groupBy("digest").agg(F.min("id").alias("kept_id"), F.max("id").alias("last_id"))
-                       .where("kept_id <> last_id").select("digest", "kept_id"))
-    later = chunks.join(kept, "digest").where("id <> kept_id")
-    order = Window.partitionBy("id").orderBy("start", "stop")
+    kept = materialize(chunks.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("kept"), F.max("id").alias("last_id"))
+                       .where("kept.id <> last_id").select("digest", F.col("kept.id").alias("kept_id"), "kept.start")
+                       .withColumnRenamed("start", "kept_start"))
+    later = chunks.join(kept, "digest").where("id <> kept_id").withColumn("shift", F.col("start") - F.col("kept_start"))
+    # Pairs that lie equally far from their places in one earlier document, and overlap, are one piece of its text.
+    order = Window.partitionBy("id", "kept_id", "shift").orderBy("start", "stop")
     reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = (later.withColumn("gap", F.coalesce(F.col("start") > reached, F.lit(False)).cast("long"))
+    runs = (later.withColumn("gap", F.coalesce(F.col("start") >= reached, F.lit(False)).cast("long"))
             .withColumn("run", F.sum("gap").over(order.rowsBetween(Window.unboundedPreceding, 0))))
-    return (runs.groupBy("id", "run")
+    return (runs.groupBy("id", "kept_id", "shift", "run")
             .agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
-                 (F.max("end_word") - F.min("first_word")).alias("n_words"), F.min("kept_id").alias("kept_id"))
+                 (F.max("end_word") - F.min("first_word")).alias("n_words"))
             .where(F.col("n_words") >= min_words)
             .select(F.col("id").alias(id_column), "start", "stop", "n_words", "kept_id"))
 
 
 def drop_shared_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                         min_words: int = 20) -> DataFrame:
+                         min_words: int = 12) -> DataFrame:
     """``docs`` without the passages of :func:`shared_passages`; the document
     with the smallest id keeps its copy.  A cut may leave half a word."""
     @F.arrow_udf("binary")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for text, found in zip(texts, spans.to_pylist()):
-            text = text.as_py()
-            for span in sorted(found or (), key=lambda s: -s["start"]):
-                text = text[:span["start"]] + text[span["stop"]:]
-            out.append(text)
+            text, at, left = text.as_py(), 0, []
+            for span in sorted(found or (), key=lambda s: s["start"]):
+                left.append(text[at:max(at, span["start"])])
+                at = max(at, span["stop"])
+            out.append(b"".join([*left, text[at:]]) if left else text)
         return pa.array(out, pa.binary())
 
     spans = (shared_passages(docs, id_column, text_column, min_words)

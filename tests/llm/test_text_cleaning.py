@@ -135,3 +135,24 @@ def test_repeated_benchmark_rows_are_sent_once(spark, monkeypatch):
     found = {r.doc_id: r.found for r in decontamination.find_benchmark_passages(docs, items, block_bytes=100).collect()}
     assert (found[1].spans, found[1]["items"], found[2].spans) == ([1, 3], ["7"], [])
     assert [len(rows) for rows in blocks] == [2]
+
+
+def test_each_passage_stands_in_one_earlier_document(spark):
+    # Made up: texts put together from parts of others, so that no single one has all of a stretch.
+    draw = random.Random(3)
+    say = lambda n: [f"w{draw.randrange(10 ** 6)}" for _ in range(n)]
+    texts = {i: say(120) for i in range(30)}
+    for i in range(30, 300):
+        parts = [texts[draw.randrange(i)] for _ in range(3)]
+        starts = [draw.randrange(60) for _ in parts]
+        texts[i] = sum((p[a:a + 51] for p, a in zip(parts, starts)), []) + say(20)
+    texts = {i: " ".join(t) for i, t in texts.items()}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    spans = defaultdict(list)
+    for r in chunks.shared_passages(frame).collect():
+        assert r.kept_id < r.doc_id and texts[r.doc_id][r.start:r.stop] in texts[r.kept_id]
+        spans[r.doc_id].append((r.start, r.stop))
+    assert not spans.keys() & set(range(30)) and len(spans) == 270
+    for r in chunks.drop_shared_passages(frame).collect():
+        cut = {at for start, stop in spans[r.doc_id] for at in range(start, stop)}
+        assert r.text == "".join(c for at, c in enumerate(texts[r.doc_id]) if at not in cut)
