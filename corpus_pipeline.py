@@ -15,31 +15,49 @@ from flowlab.session import fresh_path
 from flowlab.sources.tables import read_table
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """Ids and texts, and the whole row in ``doc``, where no result can overwrite a column."""
+    return docs.select("doc_id", "text", F.struct("*").alias("doc"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the toxicity model doesn't reject."""
-    model = queries.toxicity_model(spark, docs, root)
-    return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < queries.TOXIC_FROM).select(*docs.columns)
+    """Documents that the toxicity model doesn't reject.
+
+    Null and empty texts are scored as empty; copies of a text share their fate.
+    """
+    scored = toxicity.score_toxicity(_apart(docs), queries.toxicity_model(spark, docs, root))
+    return scored.where(F.col("toxicity") < queries.TOXIC_FROM).select("doc.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without lines that many of them share; lengths follow."""
-    kept = lines.drop_shared_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Documents without lines that many of them share; lengths follow.
+
+    No document goes, however little is left of it; a null text comes out empty.
+    The largest id keeps a shared line, and rows of one id count as one.
+    """
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return lines.drop_shared_lines(_apart(docs)).select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-duplicate group."""
+    """One document of each near-duplicate group: that of the smallest id.
+
+    Texts without words, null ones included, are one group; of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without any passage of a benchmark item."""
-    found = decontamination.find_benchmark_passages(docs, read_table(spark, root, "benchmark"))
-    return found.where(F.size("found.spans") == 0).select(*docs.columns)
+    """Documents without any passage of a benchmark item; null and empty texts have none."""
+    found = decontamination.find_benchmark_passages(_apart(docs), read_table(spark, root, "benchmark"))
+    return found.where(F.size("found.spans") == 0).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in the amounts that bring sources to their weights, with their epoch."""
+    """Documents in the amounts that bring sources to their weights, with their epoch.
+
+    Null sources and languages count as sources and languages of their own.
+    """
     return mixing.mix(docs, queries.SOURCE_TREE, queries.SOURCE_WEIGHTS)
 
 
