@@ -1,8 +1,9 @@
 """Budgets of the source tree, toxicity on held-out texts, and the pipeline."""
 
-import json
 import itertools
+import json
 import random
+import tempfile
 
 import pytest
 
@@ -164,3 +165,22 @@ def test_pipeline_on_a_small_corpus(spark, root):
     assert docs.where("n_chars <> length(text)").count() == 0
     mixed = corpus_pipeline.STAGES[4][1](spark, docs, root)
     assert mixed.columns == [*docs.columns, "epoch"] and mixed.count() > 0
+
+
+def test_pipeline_keeps_other_columns_and_takes_odd_rows(spark, root):
+    import corpus_pipeline
+    base = tempfile.mkdtemp(prefix="corpus-")
+    docs = spark.read.parquet(f"{root}/documents.parquet").where("doc_id % 5 = 0")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    extra = ["found", "toxicity", "n_lines", "n_dropped", "row"]
+    marked = docs.selectExpr("*", *[f"if(doc_id >= 0, '{c}', null) AS {c}" for c in extra])
+    nothing = spark.createDataFrame([(None,) * len(marked.columns)] * 2, marked.schema)
+    marked.union(marked.limit(20)).union(nothing).write.parquet(f"{base}/documents.parquet")
+    got = corpus_pipeline.run(spark, base)
+    assert got.columns == [*marked.columns, "epoch"] and got.count() > 0
+    kept = got.where("doc_id is not null")
+    assert [tuple(r) for r in kept.select(*extra).distinct().collect()] == [tuple(extra)]
+    assert kept.groupBy("doc_id", "epoch").count().where("count > 1").isEmpty()
+    marked.limit(0).write.mode("overwrite").parquet(f"{base}/documents.parquet")
+    assert corpus_pipeline.run(spark, base).count() == 0
