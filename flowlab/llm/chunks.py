@@ -44,7 +44,11 @@ def chunk_ends(data: np.ndarray) -> list[int]:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digest, document, position in bytes and position in words of every pair of chunks."""
+    """Digest, document, position in bytes and in words, and size of every pair of chunks.
+
+    A size is the length in bytes times 2^16 plus the number of words: one
+    column less for every row to carry through the shuffles.
+    """
     for batch in batches:
         digests, ids, places = [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -61,11 +65,12 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = np.concatenate([[0], np.cumsum(new_word)])
             digests += [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(starts, ends)]
             ids += [doc] * len(ends)
-            places.append(np.stack([starts, ends, words[starts], words[ends]]))
-        places = np.concatenate(places, axis=1) if places else np.zeros((4, 0), np.int64)
+            starts, ends = np.array(starts), np.array(ends)
+            places.append(np.stack([starts, words[starts], (ends - starts << 16) + words[ends] - words[starts]]))
+        places = np.concatenate(places, axis=1) if places else np.zeros((3, 0), np.int64)
         yield pa.record_batch([pa.array(np.array(digests, np.uint64).view(np.int64)), pa.array(ids, batch.column(0).type),
                                *(pa.array(p.astype(np.int64)) for p in places)],
-                              ["digest", "id", "start", "stop", "first_word", "end_word"])
+                              ["digest", "id", "start", "first_word", "size"])
 
 
 def shared_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -86,21 +91,23 @@ def shared_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text")).where("id is not null")
     kind = texts.schema["id"].dataType.simpleString()
-    chunks = texts.mapInArrow(_chunks, f"digest long, id {kind}, start long, stop long, first_word long, end_word long")
+    chunks = texts.mapInArrow(_chunks, f"digest long, id {kind}, start long, first_word long, size long")
     # Sums by digest leave one row a chunk and task; most chunks occur once and go here.
     # Written first, so that adaptive execution can split the join at a chunk that very many share.
     kept = materialize(chunks.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("kept"), F.max("id").alias("last_id"))
                        .where("kept.id <> last_id").select("digest", F.col("kept.id").alias("kept_id"), "kept.start")
                        .withColumnRenamed("start", "kept_start"))
-    later = chunks.join(kept, "digest").where("id <> kept_id").withColumn("shift", F.col("start") - F.col("kept_start"))
+    later = chunks.join(kept, "digest").where("id <> kept_id").select(
+        "id", "kept_id", (F.col("start") - F.col("kept_start")).alias("shift"), "start", "first_word", "size")
     # Pairs that lie equally far from their places in one earlier document, and overlap, are one piece of its text.
-    order = Window.partitionBy("id", "kept_id", "shift").orderBy("start", "stop")
-    reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    order = Window.partitionBy("id", "kept_id", "shift").orderBy("start", "size")
+    stop, end_word = F.col("start") + F.shiftright("size", 16), F.col("first_word") + F.col("size").bitwiseAND(F.lit(0xFFFF))
+    reached = F.max(stop).over(order.rowsBetween(Window.unboundedPreceding, -1))
     runs = (later.withColumn("gap", F.coalesce(F.col("start") >= reached, F.lit(False)).cast("long"))
             .withColumn("run", F.sum("gap").over(order.rowsBetween(Window.unboundedPreceding, 0))))
     return (runs.groupBy("id", "kept_id", "shift", "run")
-            .agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
-                 (F.max("end_word") - F.min("first_word")).alias("n_words"))
+            .agg(F.min("start").alias("start"), F.max(stop).alias("stop"),
+                 (F.max(end_word) - F.min("first_word")).alias("n_words"))
             .where(F.col("n_words") >= min_words)
             .select(F.col("id").alias(id_column), "start", "stop", "n_words", "kept_id"))
 
