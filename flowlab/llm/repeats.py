@@ -184,10 +184,12 @@ def periodic_runs(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """
     key = F.unhex(F.md5(F.coalesce(F.col(f"doc.`{text_column}`"), F.lit("")).cast("binary")))
     rows = docs.select(F.struct("*").alias("doc")).withColumn("key", key)
-    # Stored as a table, so that Spark knows its size when it chooses the join.
+    # Stored first: a join of two plain tables is one that adaptive execution can
+    # split where many rows hold one text.
     path = fresh_path(docs.sparkSession, "runs")
     _runs(rows.select("key", F.col(f"doc.`{text_column}`").cast("binary").alias("text"))).write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
     empty = F.array().cast(found.schema["runs"].dataType)
-    return rows.join(found, "key", "left").select(
+    # The same join at every size: how many texts have runs doesn't change the plan.
+    return rows.join(found.hint("merge"), "key", "left").select(
         *[F.col(f"doc.`{c}`").alias(c) for c in docs.columns if c != "runs"], F.coalesce("runs", empty).alias("runs"))
