@@ -205,7 +205,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
     roots = components(near_links(nodes.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
     nodes = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    firsts = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Written first, so that adaptive execution can split the join at a very large group.
+    firsts = materialize(nodes.groupBy("root").agg(F.min("first_id").alias("component_id")))
     nodes = nodes.select("fingerprint", "root").join(firsts, "root")
     return (prints.join(nodes, "fingerprint")
             .select(F.col("id").alias(id_column), "fingerprint", F.col("root").alias("group_print"), "component_id"))
