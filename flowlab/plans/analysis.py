@@ -158,11 +158,10 @@ FROM r, m
 def rate_density(spark: SparkSession, root: str, bw_factor: float = 3.0,
                  points: int = 1000) -> DataFrame:
     """Gaussian kernel density of the max-abs-scaled rates on a fixed grid."""
-    scaled = stats.max_abs_scale(_rates(spark, root), ["strate", "dtrate"])
-    parts = [stats.kernel_density(scaled, f"{c}_scaled", bw_factor, points)
-             .select(F.lit(c).alias("feature"), "point_index", "x", "density")
-             for c in ("strate", "dtrate")]
-    return parts[0].unionByName(parts[1])
+    rates = ["strate", "dtrate"]
+    scaled = stats.max_abs_scale(_rates(spark, root), rates)
+    scaled = scaled.select(*[F.col(f"{c}_scaled").alias(c) for c in rates])
+    return stats.kernel_densities(scaled, rates, bw_factor, points)
 
 
 def _density_sql(name: str) -> str:

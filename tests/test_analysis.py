@@ -74,6 +74,25 @@ def test_density_example(spark):
         assert abs(r["density"] - exp_d) < 1e-12
 
 
+def test_densities_equal_direct_sums_with_far_values(spark):
+    # Most values lie close together and a few far off, so that there are many boxes.
+    rng = np.random.default_rng(5)
+    near, far = rng.normal(0, 1, 3000), np.concatenate([rng.exponential(1, 2990), rng.uniform(-4000, 9000, 10)])
+    rows = [(float(a), float(b)) for a, b in zip(near, far)] + [(None, 7.0), (0.0, None)]
+    columns = {"near": np.append(near, 0.0), "far": np.append(far, 7.0)}
+    df = spark.createDataFrame(rows, "near double, far double").repartition(7)
+    for factor in (3.0, 0.02):
+        found = stats.kernel_densities(df, list(columns), factor, points=200).toPandas()
+        assert len(found) == 400
+        for name, values in columns.items():
+            got = found[found.feature == name].sort_values("point_index")
+            h, span = factor * values.std(ddof=1), np.ptp(values)
+            assert np.allclose(got.x, np.linspace(values.min() - span / 2, values.max() + span / 2, 200))
+            height = 1 / (h * math.sqrt(2 * math.pi))
+            direct = height * np.exp(-0.5 * ((got.x.to_numpy()[:, None] - values) / h) ** 2).mean(axis=1)
+            assert np.abs(got.density - direct).max() < 1e-12 * height
+
+
 def test_density_rejects_constant(spark):
     df = spark.createDataFrame([(2.0,), (2.0,)], "v double")
     with pytest.raises(ValueError):
