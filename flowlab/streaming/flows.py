@@ -53,9 +53,9 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType,
                  .parquet(source))
 
 
-def flow_stream(spark: SparkSession, source: str) -> DataFrame:
+def flow_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     """Flow records (flow_id and the 49 columns) arriving as Parquet files."""
-    return read_stream(spark, source, flow_schema(with_id="flow_id"))
+    return read_stream(spark, source, flow_schema(with_id="flow_id"), files_per_batch)
 
 
 def _event_time(df: DataFrame, col: str = "stime") -> DataFrame:
@@ -117,9 +117,9 @@ def read_upserted(spark: SparkSession, table: str) -> DataFrame:
     return cur.drop("_batch") if cur is not None else None
 
 
-def line_stream(spark: SparkSession, source: str) -> DataFrame:
+def line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     """Capture lines arriving as Parquet files."""
-    return read_stream(spark, source, LINE_SCHEMA)
+    return read_stream(spark, source, LINE_SCHEMA, files_per_batch)
 
 
 def run_line_ingest(stream: DataFrame, out: str, checkpoint: str,
