@@ -133,6 +133,33 @@ def test_rare_words_count_among_very_many_features(spark):
     assert fitted.score("idiot") > 0.5 > fitted.score("friend")
 
 
+def test_words_too_rare_for_a_weight_stay_out_of_the_fit(spark, monkeypatch):
+    from pyspark.ml.classification import LogisticRegression
+
+    frame = spark.createDataFrame(made_up_texts(600, 1), "doc_id long, text string, toxic int")
+    sizes, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, rows: sizes.append(rows.first()["vector"].size) or fit(self, rows))
+    monkeypatch.setattr(toxicity, "PENALTY", 0.01)  # no weight for words of six texts or fewer
+    few, many = (toxicity.fit_toxicity(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"), min_texts=n) for n in (1, 7))
+    assert sizes[0] == sizes[1]
+    assert few.words == pytest.approx(many.words) and few.words["idiot"] > 0
+
+
+def test_texts_are_counted_a_thousand_at_a_time(spark, monkeypatch):
+    count, key = toxicity._ngrams, "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def checked(batches):
+        def few():
+            for batch in batches:
+                assert batch.num_rows <= 1000
+                yield batch
+        return count(few())
+    monkeypatch.setattr(toxicity, "_ngrams", checked)
+    before = spark.conf.get(key)
+    toxicity.character_costs(spark.range(3000).selectExpr("string(id) AS text").coalesce(1))
+    assert spark.conf.get(key) == before
+
+
 def test_no_word_in_enough_texts(spark):
     docs = spark.createDataFrame([(1, "abc"), (2, "def"), (3, "ghi")], "doc_id long, text string")
     fitted = toxicity.fit_toxicity(docs, spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int"))
