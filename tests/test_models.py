@@ -131,3 +131,24 @@ def test_comparisons_agree_with_single_models(spark, root, monkeypatch):
     one = models.decision_tree_attack_types(spark, root)
     share = one.agg(F.avg((F.col("prediction") == F.col("attack_cat_index")).cast("double"))).first()[0]
     assert abs(multi["dt", "default", "accuracy"] - share) < 1e-9
+
+
+def test_tuning_fits_once_what_more_iterations_do_not_change(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    from flowlab.operators import classifiers as clf
+    draw = np.random.default_rng(3)
+    rows = [([float(x), float(y)], int(x + draw.normal() > 0), i % 3) for i, (x, y) in enumerate(draw.normal(size=(600, 2)))]
+    train = clf.as_training(spark.createDataFrame(rows, "x array<double>, y int, fold int"), "x", "y").persist()
+    lr, fits = clf.logistic_regression(), []
+    fit = type(lr).fit
+    monkeypatch.setattr(type(lr), "fit", lambda self, *given: fits.append(given[1:]) or fit(self, *given))
+    grid = clf.grid(lr, regParam=[0.1, 0.01], maxIter=[40, 1, 60])
+    tuned = clf.tune(lr, grid, clf.roc_evaluator(), train, "fold")
+    # Two limits of three need a fit, in each fold and for each penalty; the winner has one more.
+    assert len(fits) == 2 * 2 * 3 + 1
+    for candidate, metric in zip(grid, tuned.metrics):
+        areas = [clf.roc_evaluator().evaluate(fit(lr, train.where(F.col("fold") != i), candidate).transform(train.where(F.col("fold") == i)))
+                 for i in range(3)]
+        assert abs(metric - sum(areas) / 3) < 1e-9
+    assert tuned.best == tuned.metrics.index(max(tuned.metrics))
+    assert train.storageLevel.useMemory
